@@ -1,0 +1,56 @@
+"""Jobs on the co-purchase graph of parts: which parts are bought together."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labelgraph.graph import Graph
+from labelgraph.operators.snn import simplify_graph
+from labelgraph.plans import metrics
+from labelgraph.plans.propagation import lpa_pregel
+from labelgraph.sources.basket import basket_graph, brand_labels
+from labelgraph.sources.tables import table
+
+
+def load_basket_graph(spark: SparkSession, folder: str) -> Graph:
+    return basket_graph(table(spark, folder, "lineitem"), table(spark, folder, "part"))
+
+
+def basket_edges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges of the co-purchase graph, weight 1 each."""
+    return load_basket_graph(spark, folder).edges
+
+
+def basket_vertices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices of the co-purchase graph with part names."""
+    return load_basket_graph(spark, folder).vertices
+
+
+def basket_communities(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """Groups of parts bought together, found by synchronous propagation,
+    with each group's size, density and separability."""
+    graph = load_basket_graph(spark, folder)
+    labels = lpa_pregel(graph, steps)
+    quality = metrics.community_quality(metrics.community_edge_counts(graph.edges, labels))
+    return quality.select("label", F.col("n").alias("size"), "density", "separability")
+
+
+def basket_brand_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed modularity of the partition of parts by brand."""
+    graph = load_basket_graph(spark, folder)
+    labels = brand_labels(graph.vertices, table(spark, folder, "part"))
+    return metrics.modularity(graph.edges, labels)
+
+
+def basket_brand_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Density and separability of every brand community."""
+    graph = load_basket_graph(spark, folder)
+    labels = brand_labels(graph.vertices, table(spark, folder, "part"))
+    quality = metrics.community_quality(metrics.community_edge_counts(graph.edges, labels))
+    return quality.select("label", "n", "internal", "total_out", "density", "separability")
+
+
+def basket_snn_simplify(spark: SparkSession, folder: str) -> DataFrame:
+    """The co-purchase graph thinned by shared neighbours."""
+    return simplify_graph(load_basket_graph(spark, folder)).edges
