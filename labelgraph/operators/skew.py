@@ -2,16 +2,18 @@
 
 Follower graphs have hubs: one account can hold a large share of all edges.
 A shuffle join on the hub's id would send all of those rows to one task. We
-split such joins in two:
-
-* rows whose key is *cold* go through the normal shuffle join;
-* rows whose key is *hot* stay where they are and meet a broadcast copy of
-  the per-vertex table, restricted to the hot keys.
+salt such joins: a row of the big side whose key is *hot* gets a salt in
+``[0, salts(key))`` from a hash of the row, the per-vertex table is repeated
+once per salt for hot keys (once for cold keys), and the join runs on
+``(key, salt)``. A hot key's rows are spread over ``salts(key)`` tasks, the
+big side is read once, and nothing is collected.
 
 A vertex is hot when its undirected degree is at least
-``max(min_hot_degree, ceil(2E / max_hot))``. Because the degrees sum to 2E,
-at most ``max_hot`` vertices can pass, so the broadcast side holds at most
-``max_hot`` rows of a per-vertex table: a size bound that holds for any input.
+``T = max(min_hot_degree, ceil(2E / max_hot))``; it gets
+``ceil(degree / T)`` salts, so each salted piece holds about T rows. Because
+the degrees sum to 2E, at most ``max_hot`` vertices are hot and the repeated
+table rows number at most ``2E / T + max_hot``: the hot-key table that is
+broadcast has at most ``max_hot`` rows for any input.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ DEFAULT_POLICY = SkewPolicy()
 
 
 def hot_vertices(degrees: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Vertices (column ``id``) whose ``degree`` makes them hot join keys.
+    """Hot vertices ``(id, salts)`` by their ``degree``.
 
     ``degrees`` must hold one row per vertex with its undirected degree, so
     that the degrees sum to twice the edge count.
@@ -56,24 +58,28 @@ def hot_vertices(degrees: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> Dat
     )
     return (degrees.crossJoin(total)
             .where(F.col("degree") >= threshold)
-            .select("id"))
+            .select("id", F.ceil(F.col("degree") / threshold).cast("int").alias("salts")))
 
 
 def lookup_join(big: DataFrame, key: str, table: DataFrame, table_key: str,
                 hot: DataFrame | None, how: str = "inner") -> DataFrame:
     """Join ``big`` on ``key`` to ``table``, which has one row per ``table_key``.
 
-    With ``hot`` given, rows of ``big`` whose key is hot are joined to a
-    broadcast of the (bounded) hot part of ``table``; the rest shuffle as
-    usual. ``how`` is ``"inner"`` or ``"left"``. The key column keeps the name
-    ``key`` in the output.
+    With ``hot`` given (``id, salts`` from :func:`hot_vertices`), the join is
+    salted so that no hot key lands in a single task. ``how`` is ``"inner"``
+    or ``"left"``. The key column keeps the name ``key`` in the output.
     """
     renamed = table if table_key == key else table.withColumnRenamed(table_key, key)
     if hot is None:
         return big.join(renamed, key, how)
-    hot_keys = F.broadcast(hot.select(F.col("id").alias(key)))
-    big_cold = big.join(hot_keys, key, "left_anti")
-    big_hot = big.join(hot_keys, key, "left_semi")
-    table_hot = F.broadcast(renamed.join(hot_keys, key, "left_semi"))
-    return (big_cold.join(renamed, key, how)
-            .unionByName(big_hot.join(table_hot, key, how)))
+    salts = F.broadcast(hot.select(F.col("id").alias(key), F.col("salts").alias("_salts")))
+    spread = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = (big.join(salts, key, "left")
+                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                              .otherwise(F.pmod(spread, F.col("_salts")).cast("int")))
+                  .drop("_salts"))
+    table_salted = (renamed.join(salts, key, "left")
+                    .withColumn("_salt", F.explode(F.sequence(
+                        F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1))))
+                    .drop("_salts"))
+    return big_salted.join(table_salted, [key, "_salt"], how).drop("_salt")

@@ -51,20 +51,52 @@ def community_sizes(labels: DataFrame) -> DataFrame:
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def community_edge_counts(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None,
-                          pairs: DataFrame | None = None) -> DataFrame:
-    """``(label, n, possible, internal, total_out)`` per community."""
+def community_table(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None,
+                    pairs: DataFrame | None = None) -> DataFrame:
+    """One row per community with every count the metrics need.
+
+    Columns: ``label, n, possible, internal, total_out, e_c, in_c`` where
+    ``e_c`` counts edge copies inside the community and ``in_c`` sums its
+    in-degrees. Density, separability, both statistics and modularity are
+    all computed from this table, so the edges are joined to labels once.
+    """
     lp = pairs if pairs is not None else labelled_pairs(edges, labels, hot)
-    per_label = lp.groupBy(F.col("ls").alias("label")).agg(
+    inside = F.col("ls") == F.col("ld")
+    per_src = lp.groupBy(F.col("ls").alias("label")).agg(
         F.sum("copies").cast("bigint").alias("total_out"),
-        F.sum(F.when(F.col("ls") == F.col("ld"), 1).otherwise(0)).cast("bigint").alias("internal"))
+        F.sum(F.when(inside, 1).otherwise(0)).cast("bigint").alias("internal"),
+        F.sum(F.when(inside, F.col("copies")).otherwise(0)).cast("bigint").alias("e_c"))
+    per_dst = lp.groupBy(F.col("ld").alias("label")).agg(F.sum("copies").cast("bigint").alias("in_c"))
     sizes = community_sizes(labels)
     n_wide = F.col("n").cast("decimal(38,0)")
-    return (sizes.join(per_label, "label", "left")
+    zero = F.lit(0).cast("bigint")
+    return (sizes.join(per_src, "label", "left").join(per_dst, "label", "left")
             .select("label", "n",
                     (n_wide * (n_wide - F.lit(1))).cast("bigint").alias("possible"),
-                    F.coalesce("internal", F.lit(0).cast("bigint")).alias("internal"),
-                    F.coalesce("total_out", F.lit(0).cast("bigint")).alias("total_out")))
+                    F.coalesce("internal", zero).alias("internal"),
+                    F.coalesce("total_out", zero).alias("total_out"),
+                    F.coalesce("e_c", zero).alias("e_c"),
+                    F.coalesce("in_c", zero).alias("in_c")))
+
+
+def community_edge_counts(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None,
+                          pairs: DataFrame | None = None) -> DataFrame:
+    """``(label, n, possible, internal, total_out)`` per community."""
+    return community_table(edges, labels, hot, pairs).select(
+        "label", "n", "possible", "internal", "total_out")
+
+
+def modularity_from_table(table: DataFrame) -> DataFrame:
+    """Directed modularity ``sum_c (e_c/m - Out_c In_c / m^2)`` from a community table.
+
+    m is the number of edge copies (the summed out-degrees); null when 0.
+    """
+    m = table.agg(F.sum("total_out").cast("double").alias("m"))
+    term = (F.col("e_c") / F.col("m")
+            - (F.col("total_out") / F.col("m")) * (F.col("in_c") / F.col("m")))
+    summed = table.crossJoin(m).agg(F.sum(F.when(F.col("m") > 0, term)).alias("modularity"))
+    return m.crossJoin(summed).select(
+        F.when(F.col("m") > 0, F.coalesce("modularity", F.lit(0.0))).alias("modularity"))
 
 
 def density_expr():
@@ -92,27 +124,9 @@ def separability(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = No
     return counts.select("label", separability_expr().alias("separability"))
 
 
-def modularity_from_pairs(lp: DataFrame) -> DataFrame:
-    """Directed modularity ``sum_c (e_c/m - Out_c In_c / m^2)`` as one row.
-
-    e_c counts edge copies inside c; Out_c and In_c sum out- and in-degrees.
-    Null when the graph has no edges.
-    """
-    per_src = lp.groupBy(F.col("ls").alias("label")).agg(
-        F.sum("copies").alias("out_c"),
-        F.sum(F.when(F.col("ls") == F.col("ld"), F.col("copies")).otherwise(0)).alias("e_c"))
-    per_dst = lp.groupBy(F.col("ld").alias("label")).agg(F.sum("copies").alias("in_c"))
-    m = lp.agg(F.sum("copies").cast("double").alias("m"))
-    per_c = per_src.join(per_dst, "label", "full_outer").crossJoin(m)
-    term = (F.coalesce("e_c", F.lit(0)) / F.col("m")
-            - (F.coalesce("out_c", F.lit(0)) / F.col("m")) * (F.coalesce("in_c", F.lit(0)) / F.col("m")))
-    summed = per_c.agg(F.sum(F.when(F.col("m") > 0, term)).alias("modularity"))
-    return m.crossJoin(summed).select(
-        F.when(F.col("m") > 0, F.coalesce("modularity", F.lit(0.0))).alias("modularity"))
-
-
 def modularity(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    return modularity_from_pairs(labelled_pairs(edges, labels, hot))
+    """Directed modularity of a labelling, as one row."""
+    return modularity_from_table(community_table(edges, labels, hot))
 
 
 def modularity_ordered_pairs(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:

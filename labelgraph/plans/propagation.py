@@ -36,7 +36,8 @@ from labelgraph.operators.neighbors import adjacency, degrees, weighted_adjacenc
 from labelgraph.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_vertices
 from labelgraph.operators.votes import tie_hash
 from labelgraph.operators.weights import fixed_point_weights
-from labelgraph.session import materialize, new_scratch_folder, remove_own_folder
+from labelgraph.session import (list_children, materialize, new_scratch_folder, path_exists,
+                                remove_own_folder)
 
 ALGORITHMS = ("LPA", "LPA_shuffle", "LPA_pregel", "LPA_spark", "DLPA", "SLPA")
 
@@ -133,16 +134,19 @@ def _block_update(prep: PreparedAdjacency, labels: DataFrame, block: int, step:
 def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: int,
               schedule: Schedule, score: str = "mult", hot_ids: DataFrame | None = None,
               snapshot_steps: tuple[int, ...] = (), start: DataFrame | None = None,
-              start_step: int = 0, on_step=None) -> dict[int, DataFrame]:
+              start_step: int = 0, folder: str | None = None) -> dict[int, DataFrame]:
     """Run ``steps`` steps and return ``{step: labels}`` for the requested steps.
 
-    The final step is always returned. ``start``/``start_step`` resume from a
-    saved label table; ``on_step(step, labels)`` is called after every step.
+    The final step is always returned. Label tables are written under
+    ``folder`` (a fresh scratch folder by default) as
+    ``step=NNNNNN-block=B``; ``start``/``start_step`` continue from a saved
+    table. A table is deleted only after its successor is complete, so after
+    a stop the newest complete step is always on disk.
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, got {steps}")
     prep = prepare_adjacency(adj, score, schedule, hot_ids)
-    folder = new_scratch_folder(spark, "labels")
+    folder = folder or new_scratch_folder(spark, "labels")
     wanted = set(snapshot_steps) | {steps}
     initial = start if start is not None else vertices.select("id", F.col("id").alias("label"))
     labels = initial.select("id", "label", schedule.block_of(F.col("id")).alias("blk"))
@@ -159,8 +163,6 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
             if step in wanted:
                 results[step] = labels.select("id", "label")
                 previous_path = None
-            if on_step is not None:
-                on_step(step, labels.select("id", "label"))
     finally:
         prep.release()
     return results
@@ -242,3 +244,37 @@ def run_algorithm(graph: Graph, algorithm: str, steps: int,
     if algorithm == "DLPA":
         return _run(graph, steps, ASYNCHRONOUS, True, policy, snapshot_steps)
     raise ValueError(f"unknown disjoint-community algorithm {algorithm!r}")
+
+
+def _saved_steps(spark: SparkSession, folder: str, blocks: int) -> list[int]:
+    """Steps whose last block table is completely written in ``folder``."""
+    done = []
+    for name in list_children(spark, folder):
+        if name.startswith("step=") and name.endswith(f"-block={blocks - 1}"):
+            if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+                done.append(int(name[len("step="):].split("-")[0]))
+    return sorted(done)
+
+
+def lpa_pregel_resumable(graph: Graph, steps: int, state_folder: str,
+                         policy: SkewPolicy | None = DEFAULT_POLICY) -> DataFrame:
+    """Synchronous propagation that saves labels after every step.
+
+    Each step's labels are written to ``state_folder/step=NNNNNN-block=0``;
+    the step number is part of the folder name and Spark's ``_SUCCESS``
+    marker shows the table is complete. Started again with the same folder,
+    the run continues from the newest complete step, so its result equals
+    an uninterrupted run's.
+    """
+    spark = graph.edges.sparkSession
+    done = _saved_steps(spark, state_folder, 1)
+    last = done[-1] if done else 0
+    if last >= steps and steps in done:
+        return spark.read.parquet(f"{state_folder}/step={steps:06d}-block=0").select("id", "label")
+    start = None
+    if last:
+        start = spark.read.parquet(f"{state_folder}/step={last:06d}-block=0").select("id", "label")
+    deg = degrees(graph.edges)
+    hot = graph_hot_ids(graph.edges, policy, deg)
+    return propagate(spark, graph.vertices, adjacency(graph.edges), steps, SYNCHRONOUS, "mult", hot,
+                     start=start, start_step=last, folder=state_folder)[steps]
