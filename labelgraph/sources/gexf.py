@@ -2,8 +2,8 @@
 
 The document is a static, directed GEXF 1.3draft graph: one ``<node id
 label/>`` per vertex by ascending id and one ``<edge source target weight/>``
-per edge copy by (source, target). Every line gets its position ``seq`` from a
-two-level running count, the lines are range-sorted by ``seq`` and written as
+per edge copy by (source, target). Every line gets its position ``seq`` from
+two-level running counts, the lines are range-sorted by ``seq`` and written as
 text; the part files, taken in name order, concatenate to the document.
 Nothing passes through the driver.
 """
@@ -29,36 +29,58 @@ GRAPH_CLOSE = "  </graph>"
 GEXF_CLOSE = "</gexf>"
 
 
-def _fixed(spark, section: int, lines: list[str]) -> DataFrame:
-    rows = [(section, i, 0, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "section int, k1 bigint, k2 bigint, line string")
+def _fixed(spark, first_seq: int, lines: list[str]) -> DataFrame:
+    rows = [(first_seq + i, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "seq bigint, line string")
 
 
 def gexf_lines(graph: Graph, label_col: str = "name") -> DataFrame:
     """``(seq, line)``: the document's lines, ``seq`` counting from 1.
 
     ``label_col`` names the vertex column used as node label (a name or a
-    community label); it is written as text and escaped for XML.
+    community label); it is written as text and escaped for XML. Node lines
+    are numbered by a running count over ids; edge lines by the running
+    out-count of earlier sources plus a running count over the targets of the
+    same source, so a source with very many edges is numbered by many tasks.
+    Copies of one edge are expanded after numbering.
     """
     spark = graph.edges.sparkSession
+    head = [XML_DECLARATION, GEXF_OPEN, GRAPH_OPEN, NODES_OPEN]
     label_text = F.col(label_col).cast("string")
-    nodes = graph.vertices.select(
-        F.lit(1).alias("section"), F.col("id").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
+    nodes = exclusive_running_sum(graph.vertices.select("id", label_text.alias("_label"),
+                                                        F.lit(1).cast("bigint").alias("_one")),
+                                  [], "id", "_one", "_before")
+    node_lines = nodes.select(
+        (F.col("_before") + len(head) + 1).cast("bigint").alias("seq"),
         F.concat(F.lit('      <node id="'), F.col("id").cast("string"), F.lit('" label="'),
-                 xml_attr(F.coalesce(label_text, F.lit(""))), F.lit('" />')).alias("line"))
-    edges = graph.edges.select(
-        F.lit(3).alias("section"), F.col("src").alias("k1"), F.col("dst").alias("k2"),
+                 xml_attr(F.coalesce("_label", F.lit(""))), F.lit('" />')).alias("line"))
+    vertex_count = graph.vertices.agg(F.count(F.lit(1)).cast("bigint").alias("_v"))
+    edges_start = F.lit(len(head) + 2) + F.col("_v")
+    pairs = graph.edges.groupBy("src", "dst", "weight").agg(F.count(F.lit(1)).alias("_copies"))
+    per_src = pairs.groupBy("src").agg(F.sum("_copies").alias("_out"))
+    src_offsets = exclusive_running_sum(per_src, [], "src", "_out", "_src_before")
+    within = exclusive_running_sum(pairs, ["src"], ["dst", "weight"], "_copies", "_pair_before")
+    numbered = (within.join(src_offsets.select("src", "_src_before"), "src")
+                .crossJoin(vertex_count)
+                .select("src", "dst", "weight",
+                        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_k"),
+                        (edges_start + F.col("_src_before") + F.col("_pair_before")).alias("_base")))
+    edge_lines = numbered.select(
+        (F.col("_base") + F.col("_k")).cast("bigint").alias("seq"),
         F.concat(F.lit('      <edge source="'), F.col("src").cast("string"),
                  F.lit('" target="'), F.col("dst").cast("string"),
                  F.lit('" weight="'), F.col("weight").cast("string"), F.lit('" />')).alias("line"))
-    body = (_fixed(spark, 0, [XML_DECLARATION, GEXF_OPEN, GRAPH_OPEN, NODES_OPEN])
-            .unionByName(nodes)
-            .unionByName(_fixed(spark, 2, [NODES_CLOSE, EDGES_OPEN]))
-            .unionByName(edges)
-            .unionByName(_fixed(spark, 4, [EDGES_CLOSE, GRAPH_CLOSE, GEXF_CLOSE])))
-    ordered = body.select(F.struct("section", "k1", "k2").alias("_pos"), "line", F.lit(1).alias("_one"))
-    numbered = exclusive_running_sum(ordered, [], "_pos", "_one", "_before")
-    return numbered.select((F.col("_before") + 1).cast("bigint").alias("seq"), "line")
+    edge_count = graph.edges.agg(F.count(F.lit(1)).cast("bigint").alias("_e"))
+    after_nodes = F.lit(len(head)) + F.col("_v")
+    after_edges = after_nodes + F.lit(2) + F.col("_e")
+    framing = [(after_nodes + 1, NODES_CLOSE), (after_nodes + 2, EDGES_OPEN),
+               (after_edges + 1, EDGES_CLOSE), (after_edges + 2, GRAPH_CLOSE),
+               (after_edges + 3, GEXF_CLOSE)]
+    framing_lines = vertex_count.crossJoin(edge_count).select(F.explode(F.array(*[
+        F.struct(seq.cast("bigint").alias("seq"), F.lit(line).alias("line")) for seq, line in framing
+    ])).alias("_f")).select("_f.*")
+    return (_fixed(spark, 1, head).unionByName(node_lines)
+            .unionByName(edge_lines).unionByName(framing_lines))
 
 
 def write_gexf(lines: DataFrame, path: str) -> None:
