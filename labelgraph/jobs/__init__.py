@@ -2,5 +2,5 @@
 
 Each job takes a ``SparkSession`` and the folder holding the Parquet tables
 (``follows``, ``accounts``, ``teams``, ``edge_lines``, ``vertex_lines``,
-``sweep_configs``, ``lineitem``, ``part``) and returns a DataFrame.
+``sweep_configs``) and returns a DataFrame.
 """

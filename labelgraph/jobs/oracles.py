@@ -227,6 +227,80 @@ t AS (SELECT id, count(*) AS d FROM c GROUP BY id)
 SELECT t.id, coalesce(list_sort(list(c.label) FILTER (WHERE c.c // t.d >= 0.05)), []::BIGINT[]) AS labels
 FROM t JOIN c ON c.id = t.id GROUP BY t.id"""
 
+# --- label propagation, unrolled ---------------------------------------------
+
+
+def propagation_ctes(steps: int, blocks: int = 1, order: str = "id", tie: str = "smallest",
+                     weighted: bool = False) -> list[str]:
+    """CTEs that run label propagation and end with ``lab(id, label)``.
+
+    Needs ``e``, ``nb`` and ``v`` (and ``dw`` when ``weighted``). Every block
+    of every step is one materialized CTE that reads the previous one, which
+    is the block schedule written out: a block's vertices take the best label
+    among their neighbour entries, the others keep theirs.
+    """
+    if weighted:
+        entries = """fw AS (SELECT src, dst, floor(weight * 1000000000.0 + 0.5)::BIGINT AS w FROM dw),
+ent AS (SELECT src AS id, dst AS nbr, w FROM fw UNION ALL SELECT dst, src, w FROM fw)"""
+    else:
+        entries = "ent AS (SELECT id, nbr, 1 AS w FROM nb)"
+    if blocks == 1:
+        block = "0"
+    elif order == "id":
+        block = f"id % {blocks}"
+    else:
+        block = f"{seeded_hash_sql(chr(39) + 'order' + chr(39), 'id')} % {blocks}"
+    ctes = [entries,
+            f"bk AS (SELECT id, {block} AS b FROM v)",
+            "adj AS (SELECT ent.id, ent.nbr, sum(ent.w) AS s, bk.b FROM ent JOIN bk ON bk.id = ent.id "
+            "GROUP BY ent.id, ent.nbr, bk.b)",
+            "l0 AS MATERIALIZED (SELECT id, id AS label FROM v)"]
+    prev = "l0"
+    k = 0
+    for step in range(1, steps + 1):
+        tie_key = (seeded_hash_sql("'tie'", f"'{step}'", "a.id", "p.label") if tie == "hashed" else "0")
+        for b in range(blocks):
+            k += 1
+            ctes.append(f"""l{k} AS MATERIALIZED (
+  SELECT o.id, CASE WHEN bk.b = {b} THEN coalesce(best.label, o.label) ELSE o.label END AS label
+  FROM {prev} o JOIN bk ON bk.id = o.id
+  LEFT JOIN (SELECT id, label FROM (
+      SELECT a.id, p.label, row_number() OVER (
+          PARTITION BY a.id ORDER BY sum(a.s) DESC, {tie_key}, p.label) AS rn
+      FROM adj a JOIN {prev} p ON p.id = a.nbr
+      WHERE a.b = {b}
+      GROUP BY a.id, p.label) WHERE rn = 1) best ON best.id = o.id)""")
+            prev = f"l{k}"
+    ctes.append(f"lab AS (SELECT id, label FROM {prev})")
+    return ctes
+
+
+PREGEL_LABELS_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5)) + "SELECT id, label FROM lab"
+
+ASYNC_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(5, 2, "id", "hashed"))
+                    + "SELECT id, label FROM lab")
+
+ONE_SWEEP_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(1, 2, "id", "hashed"))
+                        + "SELECT id, label FROM lab")
+
+SHUFFLED_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(5, 2, "hashed", "hashed"))
+                       + "SELECT id, label FROM lab")
+
+DIRECTED_LABELS_SQL = (_with(*FOLLOWER_BASE, DIRECTED_WEIGHTS,
+                             *propagation_ctes(5, 2, "id", "hashed", weighted=True))
+                       + "SELECT id, label FROM lab")
+
+PREGEL_QUALITY_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + """
+SELECT label, n AS size, density, separability FROM q"""
+
+PREGEL_MODULARITY_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + f"""
+SELECT {MODULARITY_OF_CT} AS modularity, (SELECT count(DISTINCT label) FROM lab) AS communities"""
+
+PREGEL_SNAPSHOTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_with(*FOLLOWER_BASE, *propagation_ctes(step))} "
+    f"SELECT {step}::INTEGER AS step, id, label FROM lab)" for step in range(1, 6))
+
+
 # --- run configurations ------------------------------------------------------
 
 CONFIG_VALIDITY_SQL = """
@@ -277,4 +351,13 @@ def oracle_queries() -> dict[str, str]:
         "slpa_threshold": TEAM_FREQUENCY_THRESHOLD_SQL,
         "slpa_threshold_distinct_floor": TEAM_DISTINCT_FLOOR_THRESHOLD_SQL,
         "validate_sweep_configs": CONFIG_VALIDITY_SQL,
+        "lpa_pregel": PREGEL_LABELS_SQL,
+        "lpa_spark": PREGEL_LABELS_SQL,
+        "lpa": ASYNC_LABELS_SQL,
+        "lpa_one_sweep": ONE_SWEEP_LABELS_SQL,
+        "lpa_shuffle": SHUFFLED_LABELS_SQL,
+        "dlpa": DIRECTED_LABELS_SQL,
+        "lpa_pregel_snapshots": PREGEL_SNAPSHOTS_SQL,
+        "community_quality_pregel": PREGEL_QUALITY_SQL,
+        "pregel_modularity": PREGEL_MODULARITY_SQL,
     }

@@ -1 +1 @@
-"""Readers for the input tables, CSV exports and the basket graph."""
+"""Readers for the input tables and CSV exports, and writers for GEXF and reports."""
