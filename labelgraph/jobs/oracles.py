@@ -54,7 +54,7 @@ def seeded_hash_sql(*parts: str) -> str:
     return f"('0x' || substr(md5({text}), 1, 15))::BIGINT"
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
@@ -65,27 +65,27 @@ TEAM_BASE = FOLLOWER_BASE + [TEAM_LABELS]
 
 ACCOUNT_NAMES_SQL = "SELECT account_id AS id, min(name) AS name FROM accounts GROUP BY account_id"
 
-NAMED_VERTICES_SQL = _with(*FOLLOWER_BASE) + """
+NAMED_VERTICES_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT v.id, coalesce(a.name, 'Default') AS name
 FROM v LEFT JOIN (SELECT account_id, min(name) AS name FROM accounts GROUP BY account_id) a
   ON a.account_id = v.id"""
 
 UNIT_EDGES_SQL = "SELECT src, dst, 1::BIGINT AS weight FROM follows"
 
-VERTEX_DEGREES_SQL = _with(*FOLLOWER_BASE) + """
+VERTEX_DEGREES_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT v.id, coalesce(i.c, 0) AS in_degree, coalesce(o.c, 0) AS out_degree,
        coalesce(i.c, 0) + coalesce(o.c, 0) AS degree
 FROM v LEFT JOIN (SELECT dst AS id, count(*) AS c FROM e GROUP BY dst) i ON i.id = v.id
        LEFT JOIN (SELECT src AS id, count(*) AS c FROM e GROUP BY src) o ON o.id = v.id"""
 
-NEIGHBOURS_EITHER_SQL = _with(*FOLLOWER_BASE) + """
+NEIGHBOURS_EITHER_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT id, list_sort(list(nbr)) AS neighbors FROM nb GROUP BY id"""
 
-NEIGHBOURS_OUT_SQL = _with(*FOLLOWER_BASE) + """
+NEIGHBOURS_OUT_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT v.id, coalesce(list_sort(o.l), []::BIGINT[]) AS neighbors
 FROM v LEFT JOIN (SELECT src AS id, list(dst) AS l FROM e GROUP BY src) o ON o.id = v.id"""
 
-NEIGHBOURS_IN_SQL = _with(*FOLLOWER_BASE) + """
+NEIGHBOURS_IN_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT v.id, coalesce(list_sort(i.l), []::BIGINT[]) AS neighbors
 FROM v LEFT JOIN (SELECT dst AS id, list(src) AS l FROM e GROUP BY dst) i ON i.id = v.id"""
 
@@ -99,19 +99,19 @@ pw AS (
   GROUP BY p.src, p.dst),
 we AS (SELECT e.src, e.dst, pw.weight FROM e JOIN pw ON pw.src = e.src AND pw.dst = e.dst)"""
 
-SNN_WEIGHTS_SQL = _with(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS) + "SELECT src, dst, weight FROM we"
+SNN_WEIGHTS_SQL = with_ctes(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS) + "SELECT src, dst, weight FROM we"
 
-SNN_PRUNED_SQL = _with(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS) + "SELECT src, dst, weight FROM we WHERE weight <> 0"
+SNN_PRUNED_SQL = with_ctes(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS) + "SELECT src, dst, weight FROM we WHERE weight <> 0"
 
 KEPT_BOTH = """kept AS (SELECT id FROM v WHERE id IN (SELECT dst FROM e) AND id IN (SELECT src FROM e))"""
 
-SIMPLIFIED_EDGES_SQL = _with(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS, KEPT_BOTH) + """
+SIMPLIFIED_EDGES_SQL = with_ctes(*FOLLOWER_BASE, SNN_PAIR_WEIGHTS, KEPT_BOTH) + """
 SELECT src, dst, weight FROM we
 WHERE weight <> 0 AND src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)"""
 
 SIMPLIFIED_EDGES_ANY_SQL = SNN_PRUNED_SQL
 
-SIMPLIFIED_VERTICES_SQL = _with(*FOLLOWER_BASE, KEPT_BOTH) + """
+SIMPLIFIED_VERTICES_SQL = with_ctes(*FOLLOWER_BASE, KEPT_BOTH) + """
 SELECT k.id, coalesce(a.name, 'Default') AS name
 FROM kept k LEFT JOIN (SELECT account_id, min(name) AS name FROM accounts GROUP BY account_id) a
   ON a.account_id = k.id"""
@@ -125,29 +125,29 @@ dw AS (
          1.0 - (u.out_d::DOUBLE * w.in_d::DOUBLE) / (u.d::DOUBLE * w.d::DOUBLE) AS weight
   FROM e JOIN dg u ON u.id = e.src JOIN dg w ON w.id = e.dst)"""
 
-DIRECTED_WEIGHTS_SQL = _with(*FOLLOWER_BASE, DIRECTED_WEIGHTS) + "SELECT src, dst, weight FROM dw"
+DIRECTED_WEIGHTS_SQL = with_ctes(*FOLLOWER_BASE, DIRECTED_WEIGHTS) + "SELECT src, dst, weight FROM dw"
 
 # --- team labelling and its metrics ------------------------------------------
 
-TEAM_LABELS_SQL = _with(*TEAM_BASE) + "SELECT id, label FROM lab"
+TEAM_LABELS_SQL = with_ctes(*TEAM_BASE) + "SELECT id, label FROM lab"
 
-COMMUNITY_MEMBERS_SQL = _with(*TEAM_BASE) + """
+COMMUNITY_MEMBERS_SQL = with_ctes(*TEAM_BASE) + """
 SELECT label, count(*) AS size, list_sort(list(id)) AS members FROM lab GROUP BY label"""
 
-COMMUNITY_EDGE_COUNTS_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + """
+COMMUNITY_EDGE_COUNTS_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + """
 SELECT label, n, possible, internal, total_out FROM ct"""
 
-COMMUNITY_DENSITY_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + "SELECT label, density FROM q"
+COMMUNITY_DENSITY_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + "SELECT label, density FROM q"
 
-COMMUNITY_SEPARABILITY_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + "SELECT label, separability FROM q"
+COMMUNITY_SEPARABILITY_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + "SELECT label, separability FROM q"
 
-TEAM_QUALITY_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + """
+TEAM_QUALITY_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + """
 SELECT label, n, internal, total_out, density, separability FROM q"""
 
-DIRECTED_MODULARITY_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + f"""
+DIRECTED_MODULARITY_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + f"""
 SELECT {MODULARITY_OF_CT} AS modularity"""
 
-ORDERED_PAIRS_MODULARITY_SQL = _with(*TEAM_BASE) + """,
+ORDERED_PAIRS_MODULARITY_SQL = with_ctes(*TEAM_BASE) + """,
 pairs AS (SELECT DISTINCT src, dst FROM e),
 d AS (
   SELECT v.id, l.label,
@@ -165,16 +165,16 @@ pp AS (SELECT count(*)::DOUBLE AS p FROM pairs JOIN lab a ON a.id = src JOIN lab
 SELECT CASE WHEN m > 0 THEN (p - (SELECT sum(in_d::HUGEINT * prefix)::DOUBLE FROM pre) / m) / m END AS modularity
 FROM mm, pp"""
 
-DENSITY_STATISTICS_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + """
+DENSITY_STATISTICS_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + """
 SELECT max(density)::DOUBLE AS max, min(density)::DOUBLE AS min, avg(density)::DOUBLE AS mean,
        median(density)::DOUBLE AS median FROM q"""
 
-COMMUNITY_COUNT_SQL = _with(*TEAM_BASE) + "SELECT count(DISTINCT label) AS communities FROM lab"
+COMMUNITY_COUNT_SQL = with_ctes(*TEAM_BASE) + "SELECT count(DISTINCT label) AS communities FROM lab"
 
-TEAM_COVER_COUNT_SQL = _with(*FOLLOWER_BASE) + """
+TEAM_COVER_COUNT_SQL = with_ctes(*FOLLOWER_BASE) + """
 SELECT count(DISTINCT team_id) AS communities FROM teams WHERE account_id IN (SELECT id FROM v)"""
 
-TEAM_REPORT_SQL = _with(*TEAM_BASE, COMMUNITY_TABLE) + f"""
+TEAM_REPORT_SQL = with_ctes(*TEAM_BASE, COMMUNITY_TABLE) + f"""
 SELECT max(separability)::DOUBLE AS separability_max, min(separability)::DOUBLE AS separability_min,
        avg(separability)::DOUBLE AS separability_avg, median(separability)::DOUBLE AS separability_median,
        max(density)::DOUBLE AS density_max, min(density)::DOUBLE AS density_min,
@@ -186,26 +186,26 @@ FROM q"""
 LABEL_VOTES = """votes AS (SELECT nb.id, l.label, count(*) AS score FROM nb JOIN lab l ON l.id = nb.nbr
                   GROUP BY nb.id, l.label)"""
 
-LABEL_VOTES_SQL = _with(*TEAM_BASE, LABEL_VOTES) + "SELECT id, label, score FROM votes"
+LABEL_VOTES_SQL = with_ctes(*TEAM_BASE, LABEL_VOTES) + "SELECT id, label, score FROM votes"
 
-WEIGHTED_LABEL_VOTES_SQL = _with(*TEAM_BASE, DIRECTED_WEIGHTS) + """,
+WEIGHTED_LABEL_VOTES_SQL = with_ctes(*TEAM_BASE, DIRECTED_WEIGHTS) + """,
 fw AS (SELECT src, dst, floor(weight * 1000000000.0 + 0.5)::BIGINT AS w FROM dw),
 nbw AS (SELECT src AS id, dst AS nbr, w FROM fw UNION ALL SELECT dst, src, w FROM fw)
 SELECT nbw.id, l.label, sum(w)::BIGINT AS score FROM nbw JOIN lab l ON l.id = nbw.nbr GROUP BY nbw.id, l.label"""
 
-TOP_LABEL_SQL = _with(*TEAM_BASE, LABEL_VOTES) + """
+TOP_LABEL_SQL = with_ctes(*TEAM_BASE, LABEL_VOTES) + """
 SELECT id, label FROM (
   SELECT id, label, row_number() OVER (PARTITION BY id ORDER BY score DESC, label) AS rn FROM votes)
 WHERE rn = 1"""
 
-TOP_LABEL_HASHED_SQL = _with(*TEAM_BASE, LABEL_VOTES) + f"""
+TOP_LABEL_HASHED_SQL = with_ctes(*TEAM_BASE, LABEL_VOTES) + f"""
 SELECT id, label FROM (
   SELECT id, label, row_number() OVER (
       PARTITION BY id ORDER BY score DESC, {seeded_hash_sql("'tie'", "'1'", "id", "label")}, label) AS rn
   FROM votes)
 WHERE rn = 1"""
 
-WEIGHTED_PICK_SQL = _with(*TEAM_BASE, LABEL_VOTES) + f""",
+WEIGHTED_PICK_SQL = with_ctes(*TEAM_BASE, LABEL_VOTES) + f""",
 run AS (
   SELECT id, label,
          sum(score) OVER (PARTITION BY id ORDER BY label ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
@@ -230,8 +230,16 @@ FROM t JOIN c ON c.id = t.id GROUP BY t.id"""
 # --- label propagation, unrolled ---------------------------------------------
 
 
+def _block_sql(blocks: int, order: str) -> str:
+    if blocks == 1:
+        return "0"
+    if order == "id":
+        return f"id % {blocks}"
+    return f"{seeded_hash_sql(chr(39) + 'order' + chr(39), 'id')} % {blocks}"
+
+
 def propagation_ctes(steps: int, blocks: int = 1, order: str = "id", tie: str = "smallest",
-                     weighted: bool = False) -> list[str]:
+                     weighted: bool = False, vertices: str = "v", neighbours: str = "nb") -> list[str]:
     """CTEs that run label propagation and end with ``lab(id, label)``.
 
     Needs ``e``, ``nb`` and ``v`` (and ``dw`` when ``weighted``). Every block
@@ -243,18 +251,12 @@ def propagation_ctes(steps: int, blocks: int = 1, order: str = "id", tie: str =
         entries = """fw AS (SELECT src, dst, floor(weight * 1000000000.0 + 0.5)::BIGINT AS w FROM dw),
 ent AS (SELECT src AS id, dst AS nbr, w FROM fw UNION ALL SELECT dst, src, w FROM fw)"""
     else:
-        entries = "ent AS (SELECT id, nbr, 1 AS w FROM nb)"
-    if blocks == 1:
-        block = "0"
-    elif order == "id":
-        block = f"id % {blocks}"
-    else:
-        block = f"{seeded_hash_sql(chr(39) + 'order' + chr(39), 'id')} % {blocks}"
+        entries = f"ent AS (SELECT id, nbr, 1 AS w FROM {neighbours})"
     ctes = [entries,
-            f"bk AS (SELECT id, {block} AS b FROM v)",
-            "adj AS (SELECT ent.id, ent.nbr, sum(ent.w) AS s, bk.b FROM ent JOIN bk ON bk.id = ent.id "
+            f"bk AS (SELECT id, {_block_sql(blocks, order)} AS b FROM {vertices})",
+            "padj AS (SELECT ent.id, ent.nbr, sum(ent.w) AS s, bk.b FROM ent JOIN bk ON bk.id = ent.id "
             "GROUP BY ent.id, ent.nbr, bk.b)",
-            "l0 AS MATERIALIZED (SELECT id, id AS label FROM v)"]
+            f"l0 AS MATERIALIZED (SELECT id, id AS label FROM {vertices})"]
     prev = "l0"
     k = 0
     for step in range(1, steps + 1):
@@ -267,7 +269,7 @@ ent AS (SELECT src AS id, dst AS nbr, w FROM fw UNION ALL SELECT dst, src, w FRO
   LEFT JOIN (SELECT id, label FROM (
       SELECT a.id, p.label, row_number() OVER (
           PARTITION BY a.id ORDER BY sum(a.s) DESC, {tie_key}, p.label) AS rn
-      FROM adj a JOIN {prev} p ON p.id = a.nbr
+      FROM padj a JOIN {prev} p ON p.id = a.nbr
       WHERE a.b = {b}
       GROUP BY a.id, p.label) WHERE rn = 1) best ON best.id = o.id)""")
             prev = f"l{k}"
@@ -275,32 +277,113 @@ ent AS (SELECT src AS id, dst AS nbr, w FROM fw UNION ALL SELECT dst, src, w FRO
     return ctes
 
 
-PREGEL_LABELS_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5)) + "SELECT id, label FROM lab"
+PREGEL_LABELS_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5)) + "SELECT id, label FROM lab"
 
-ASYNC_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(5, 2, "id", "hashed"))
+ASYNC_LABELS_SQL = (with_ctes(*FOLLOWER_BASE, *propagation_ctes(5, 2, "id", "hashed"))
                     + "SELECT id, label FROM lab")
 
-ONE_SWEEP_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(1, 2, "id", "hashed"))
+ONE_SWEEP_LABELS_SQL = (with_ctes(*FOLLOWER_BASE, *propagation_ctes(1, 2, "id", "hashed"))
                         + "SELECT id, label FROM lab")
 
-SHUFFLED_LABELS_SQL = (_with(*FOLLOWER_BASE, *propagation_ctes(5, 2, "hashed", "hashed"))
+SHUFFLED_LABELS_SQL = (with_ctes(*FOLLOWER_BASE, *propagation_ctes(5, 2, "hashed", "hashed"))
                        + "SELECT id, label FROM lab")
 
-DIRECTED_LABELS_SQL = (_with(*FOLLOWER_BASE, DIRECTED_WEIGHTS,
+DIRECTED_LABELS_SQL = (with_ctes(*FOLLOWER_BASE, DIRECTED_WEIGHTS,
                              *propagation_ctes(5, 2, "id", "hashed", weighted=True))
                        + "SELECT id, label FROM lab")
 
-PREGEL_QUALITY_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + """
+PREGEL_QUALITY_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + """
 SELECT label, n AS size, density, separability FROM q"""
 
-PREGEL_MODULARITY_SQL = _with(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + f"""
+PREGEL_MODULARITY_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + f"""
 SELECT {MODULARITY_OF_CT} AS modularity, (SELECT count(DISTINCT label) FROM lab) AS communities"""
 
 PREGEL_SNAPSHOTS_SQL = " UNION ALL ".join(
-    f"SELECT * FROM ({_with(*FOLLOWER_BASE, *propagation_ctes(step))} "
+    f"SELECT * FROM ({with_ctes(*FOLLOWER_BASE, *propagation_ctes(step))} "
     f"SELECT {step}::INTEGER AS step, id, label FROM lab)" for step in range(1, 6))
 
 
+def slpa_ctes(steps: int, blocks: int = 2, copies: int = 1) -> list[str]:
+    """CTEs that run speaker-listener propagation and end with ``mem(id, memory)``.
+
+    Each neighbour entry (the k-th copy of u in N(v)) speaks the element at
+    1-based position ``1 + H('speak', s, v, u, k) mod len`` of u's memory; the
+    listener appends ``copies`` times the label spoken most often.
+    """
+    ctes = [f"bk AS (SELECT id, {_block_sql(blocks, 'id')} AS b FROM v)",
+            "adjm AS (SELECT nb.id, nb.nbr, count(*) AS mult, bk.b FROM nb JOIN bk ON bk.id = nb.id "
+            "GROUP BY nb.id, nb.nbr, bk.b)",
+            "ent AS (SELECT id, nbr, b, unnest(range(1, mult + 1)) AS k FROM adjm)",
+            "m0 AS MATERIALIZED (SELECT id, [id] AS memory FROM v)"]
+    prev = "m0"
+    n = 0
+    appended = ", ".join(["best.label"] * copies)
+    for step in range(1, steps + 1):
+        speak = seeded_hash_sql("'speak'", f"'{step}'", "x.id", "x.nbr", "x.k")
+        tie = seeded_hash_sql("'tie'", f"'{step}'", "sp.id", "sp.label")
+        for b in range(blocks):
+            n += 1
+            ctes.append(f"""m{n} AS MATERIALIZED (
+  SELECT o.id, CASE WHEN bk.b = {b} AND best.label IS NOT NULL
+                    THEN list_concat(o.memory, [{appended}]) ELSE o.memory END AS memory
+  FROM {prev} o JOIN bk ON bk.id = o.id
+  LEFT JOIN (SELECT id, label FROM (
+      SELECT sp.id, sp.label, row_number() OVER (
+          PARTITION BY sp.id ORDER BY count(*) DESC, {tie}, sp.label) AS rn
+      FROM (SELECT x.id, p.memory[1 + ({speak} % len(p.memory))::BIGINT] AS label
+            FROM ent x JOIN {prev} p ON p.id = x.nbr WHERE x.b = {b}) sp
+      GROUP BY sp.id, sp.label) WHERE rn = 1) best ON best.id = o.id)""")
+            prev = f"m{n}"
+    ctes.append(f"mem AS (SELECT id, memory FROM {prev})")
+    return ctes
+
+
+MEMORY_LABEL_COUNTS = """mc AS (
+  SELECT id, label, count(*) AS c, any_value(len) AS len, any_value(d) AS d FROM (
+    SELECT id, unnest(memory) AS label, len(memory) AS len, len(list_distinct(memory)) AS d FROM mem)
+  GROUP BY id, label)"""
+
+
+def _cover_sql(keep: str) -> str:
+    return f"""SELECT id, coalesce(list_sort(list(label) FILTER (WHERE {keep})), []::BIGINT[]) AS labels
+FROM mc GROUP BY id"""
+
+
+SLPA_MEMORY_SQL = with_ctes(*FOLLOWER_BASE, *slpa_ctes(20)) + "SELECT id, memory FROM mem"
+
+SLPA_COVER_SQL = with_ctes(*FOLLOWER_BASE, *slpa_ctes(20), MEMORY_LABEL_COUNTS) + _cover_sql(
+    "c::DOUBLE / len >= 0.05")
+
+SLPA_DISTINCT_FLOOR_SQL = with_ctes(*FOLLOWER_BASE, *slpa_ctes(20, copies=2), MEMORY_LABEL_COUNTS) + _cover_sql(
+    "c // d >= 0.05")
+
+SLPA_COMMUNITY_COUNT_SQL = with_ctes(*FOLLOWER_BASE, *slpa_ctes(20), MEMORY_LABEL_COUNTS) + """
+SELECT count(DISTINCT label) AS communities FROM mc WHERE c::DOUBLE / len >= 0.05"""
+
+SIMPLIFIED_GRAPH = """se AS (SELECT src, dst FROM we
+       WHERE weight <> 0 AND src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)),
+snb AS (SELECT src AS id, dst AS nbr FROM se UNION ALL SELECT dst, src FROM se)"""
+
+SIMPLIFIED_PREGEL_LABELS_SQL = with_ctes(
+    *FOLLOWER_BASE, SNN_PAIR_WEIGHTS, KEPT_BOTH, SIMPLIFIED_GRAPH,
+    *propagation_ctes(5, vertices="kept", neighbours="snb")) + "SELECT id, label FROM lab"
+
+PREGEL_REPORT_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5), COMMUNITY_TABLE) + f"""
+SELECT 'LPA_pregel' AS algorithm, 5::INTEGER AS steps, false AS simplified,
+       max(separability)::DOUBLE AS separability_max, min(separability)::DOUBLE AS separability_min,
+       avg(separability)::DOUBLE AS separability_avg, median(separability)::DOUBLE AS separability_median,
+       max(density)::DOUBLE AS density_max, min(density)::DOUBLE AS density_min,
+       avg(density)::DOUBLE AS density_avg, median(density)::DOUBLE AS density_median,
+       {MODULARITY_OF_CT} AS modularity,
+       count(*) AS communities, NULL::DOUBLE AS r
+FROM q"""
+
+EDGE_LINES_SQL = """
+SELECT trim(split_part(line, ',', 1), ' \t\r\n')::BIGINT AS src,
+       trim(split_part(line, ',', 2), ' \t\r\n')::BIGINT AS dst
+FROM edge_lines WHERE line_no > 1 AND trim(line, ' \t\r\n') <> ''"""
+
+
 # --- run configurations ------------------------------------------------------
 
 CONFIG_VALIDITY_SQL = """
@@ -360,4 +443,11 @@ def oracle_queries() -> dict[str, str]:
         "lpa_pregel_snapshots": PREGEL_SNAPSHOTS_SQL,
         "community_quality_pregel": PREGEL_QUALITY_SQL,
         "pregel_modularity": PREGEL_MODULARITY_SQL,
+        "slpa_memory": SLPA_MEMORY_SQL,
+        "slpa": SLPA_COVER_SQL,
+        "slpa_distinct_floor": SLPA_DISTINCT_FLOOR_SQL,
+        "slpa_community_count": SLPA_COMMUNITY_COUNT_SQL,
+        "lpa_pregel_simplified": SIMPLIFIED_PREGEL_LABELS_SQL,
+        "run_report_pregel": PREGEL_REPORT_SQL,
+        "read_edge_lines": EDGE_LINES_SQL,
     }
