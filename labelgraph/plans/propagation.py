@@ -86,11 +86,17 @@ class PreparedAdjacency:
 
 def prepare_adjacency(adj: DataFrame, score: str, schedule: Schedule,
                       hot_ids: DataFrame | None) -> PreparedAdjacency:
-    """Persist ``(id, nbr, s, blk)`` once for the whole run."""
+    """Persist ``(id, nbr, s, blk)`` once for the whole run.
+
+    A graph without hubs skips the hot branch, so each block update runs
+    one join instead of two.
+    """
     spark = adj.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = adj.select("id", "nbr", F.col(score).alias("s"),
                       schedule.block_of(F.col("id")).alias("blk"))
+    if hot_ids is not None and hot_ids.isEmpty():
+        hot_ids = None
     if hot_ids is None:
         cold = base.repartition(n, "nbr").persist(StorageLevel.MEMORY_AND_DISK)
         return PreparedAdjacency(cold, None, None, [cold])
