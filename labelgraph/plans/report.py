@@ -223,7 +223,8 @@ def sweep_community_counts(graph: Graph, configs: DataFrame,
     """Community counts for the synchronous configurations, one shared run per
     simplification setting, counted at every requested step."""
     spark = graph.edges.sparkSession
-    sync = configs.where(F.col("algorithm").isin("LPA_pregel", "LPA_spark"))
+    sync = (configs.where(F.col("algorithm").isin("LPA_pregel", "LPA_spark"))
+            .select("config_id", "algorithm", "steps", "simplify"))
     rows = sync.select("config_id", "algorithm", "steps", "simplify").collect()
     out = None
     for simplify in sorted({bool(r["simplify"]) for r in rows}):
