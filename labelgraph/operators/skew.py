@@ -63,11 +63,13 @@ def hot_vertices(degrees: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> Dat
 
 def lookup_join(big: DataFrame, key: str, table: DataFrame, table_key: str,
                 hot: DataFrame | None, how: str = "inner") -> DataFrame:
-    """Join ``big`` on ``key`` to ``table``, which has one row per ``table_key``.
+    """Join ``big`` on ``key`` to ``table``, the side with few rows per ``table_key``.
 
     With ``hot`` given (``id, salts`` from :func:`hot_vertices`), the join is
-    salted so that no hot key lands in a single task. ``how`` is ``"inner"``
-    or ``"left"``. The key column keeps the name ``key`` in the output.
+    salted so that no hot key lands in a single task: each ``big`` row takes
+    one salt and each ``table`` row is repeated once per salt of its key, so
+    every pair of matching rows meets exactly once. ``how`` is ``"inner"`` or
+    ``"left"``. The key column keeps the name ``key`` in the output.
     """
     renamed = table if table_key == key else table.withColumnRenamed(table_key, key)
     if hot is None:

@@ -31,9 +31,11 @@ def _pair_weights(pairs: DataFrame, adj: DataFrame, hot: DataFrame | None) -> Da
         "src", "dst",
         F.when(src_smaller, F.col("src")).otherwise(F.col("dst")).alias("small"),
         F.when(src_smaller, F.col("dst")).otherwise(F.col("src")).alias("large"))
-    expanded = oriented.join(
-        adj.select(F.col("id").alias("small"), F.col("nbr").alias("x"), F.col("mult").alias("m_small")),
-        "small")
+    # The neighbour rows of the smaller endpoint are the big side: a hub that is
+    # the smaller endpoint of some pairs has its rows spread over its salts,
+    # and only its pair rows (few, since its partners are larger) are repeated.
+    small_rows = adj.select(F.col("id").alias("small"), F.col("nbr").alias("x"), F.col("mult").alias("m_small"))
+    expanded = lookup_join(small_rows, "small", oriented, "small", hot)
     matched = expanded.join(
         adj.select(F.col("id").alias("large"), F.col("nbr").alias("x"), F.col("mult").alias("m_large")),
         ["large", "x"])

@@ -53,3 +53,17 @@ def test_labels_stay_inside_components(spark, pairs):
     for runner in (prop.lpa_pregel, prop.lpa):
         for r in runner(g, 3).collect():
             assert find(r.label) == find(r.id)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 9), st.integers(1, 9)), min_size=1, max_size=40))
+def test_salted_shared_neighbour_weights_equal_plain(spark, pairs):
+    from labelgraph.operators.neighbors import degrees
+    from labelgraph.operators.skew import hot_vertices
+    from labelgraph.operators.snn import snn_weights
+
+    edges = build_graph(edges_df(spark, pairs + [(100, i) for i in range(1, 8)])).edges
+    hot = hot_vertices(degrees(edges), SkewPolicy(max_hot=3, min_hot_degree=2))
+    plain = sorted(tuple(r) for r in snn_weights(edges).collect())
+    salted = sorted(tuple(r) for r in snn_weights(edges, hot).collect())
+    assert plain == salted
