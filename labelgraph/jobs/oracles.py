@@ -384,6 +384,15 @@ SELECT trim(split_part(line, ',', 1), ' \t\r\n')::BIGINT AS src,
 FROM edge_lines WHERE line_no > 1 AND trim(line, ' \t\r\n') <> ''"""
 
 
+EDGE_LINES_WITH_POSITION_SQL = """
+SELECT file, line_no,
+       trim(split_part(line, ',', 1), ' \t\r\n')::BIGINT AS src,
+       trim(split_part(line, ',', 2), ' \t\r\n')::BIGINT AS dst
+FROM edge_lines WHERE line_no > 1 AND trim(line, ' \t\r\n') <> ''"""
+
+PREGEL_TEN_STEP_LABELS_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(10)) + "SELECT id, label FROM lab"
+
+
 # --- run configurations ------------------------------------------------------
 
 CONFIG_VALIDITY_SQL = """
@@ -450,4 +459,8 @@ def oracle_queries() -> dict[str, str]:
         "lpa_pregel_simplified": SIMPLIFIED_PREGEL_LABELS_SQL,
         "run_report_pregel": PREGEL_REPORT_SQL,
         "read_edge_lines": EDGE_LINES_SQL,
+        "degrees_stream": VERTEX_DEGREES_SQL,
+        "graph_vertices_stream": NAMED_VERTICES_SQL,
+        "edge_lines_stream": EDGE_LINES_WITH_POSITION_SQL,
+        "lpa_pregel_resume": PREGEL_TEN_STEP_LABELS_SQL,
     }
