@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.graph import Graph
+from labelgraph.operators.labels import smallest_group
 from labelgraph.plans import metrics
 from labelgraph.plans import propagation as prop
 from labelgraph.plans.report import (RunConfig, detect_communities, parameter_sweep, run_report,
@@ -150,3 +151,14 @@ def sweep(spark: SparkSession, folder: str) -> DataFrame:
 def sweep_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Community counts of the synchronous configurations from shared runs."""
     return sweep_community_counts(_graph(spark, folder), table(spark, folder, "sweep_configs"))
+
+
+def pregel_team_agreement(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """How well the communities of a synchronous run recover the known teams:
+    per community, its size, how many members have a team, the commonest team
+    and the share of members with a team that belong to it."""
+    g = _graph(spark, folder)
+    labels = prop.lpa_pregel(g, steps)
+    teams = smallest_group(table(spark, folder, "teams"), "account_id", "team_id")
+    return metrics.group_agreement(labels, teams.select("id", F.col("label").alias("group"))).select(
+        "label", "size", "known", F.col("top_group").alias("top_team"), "top_count", "purity")

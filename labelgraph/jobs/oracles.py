@@ -393,6 +393,17 @@ FROM edge_lines WHERE line_no > 1 AND trim(line, ' \t\r\n') <> ''"""
 PREGEL_TEN_STEP_LABELS_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(10)) + "SELECT id, label FROM lab"
 
 
+PREGEL_TEAM_AGREEMENT_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5)) + """,
+truth AS (SELECT account_id AS id, min(team_id) AS grp FROM teams GROUP BY account_id),
+cnt AS (SELECT l.label, t.grp, count(*) AS c FROM lab l JOIN truth t ON t.id = l.id GROUP BY l.label, t.grp),
+top AS (SELECT label, sum(c) OVER (PARTITION BY label) AS known, grp, c,
+               row_number() OVER (PARTITION BY label ORDER BY c DESC, grp) AS rn FROM cnt),
+sz AS (SELECT label, count(*) AS size FROM lab GROUP BY label)
+SELECT sz.label, sz.size, coalesce(top.known, 0) AS known, top.grp AS top_team,
+       coalesce(top.c, 0) AS top_count, top.c::DOUBLE / top.known AS purity
+FROM sz LEFT JOIN top ON top.label = sz.label AND top.rn = 1"""
+
+
 # --- run configurations ------------------------------------------------------
 
 CONFIG_VALIDITY_SQL = """
@@ -463,4 +474,5 @@ def oracle_queries() -> dict[str, str]:
         "graph_vertices_stream": NAMED_VERTICES_SQL,
         "edge_lines_stream": EDGE_LINES_WITH_POSITION_SQL,
         "lpa_pregel_resume": PREGEL_TEN_STEP_LABELS_SQL,
+        "team_agreement": PREGEL_TEAM_AGREEMENT_SQL,
     }

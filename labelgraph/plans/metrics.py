@@ -203,3 +203,29 @@ def overlapping_community_count(cover: DataFrame) -> DataFrame:
     """Distinct labels across all vertices' label lists."""
     return (cover.select(F.explode("labels").alias("label"))
             .agg(F.countDistinct("label").cast("bigint").alias("communities")))
+
+
+def group_agreement(labels: DataFrame, known: DataFrame) -> DataFrame:
+    """How well each community matches a known grouping of its vertices.
+
+    ``known`` holds ``(id, group)``, at most one row per id. One row per
+    community: ``size``; ``known``, its vertices with a known group; the most
+    common known group ``top_group`` (ties to the smallest) and its count
+    ``top_count``; and ``purity = top_count / known``, null when no vertex of
+    the community has a known group. Counts are aggregated per
+    ``(label, group)`` before anything is grouped by community, so a giant
+    community is never one task's list.
+    """
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    counts = (labels.join(known.select("id", "group"), "id")
+              .groupBy("label", "group").agg(F.count(F.lit(1)).alias("c")))
+    top = counts.groupBy("label").agg(
+        F.sum("c").alias("known"),
+        F.min(F.struct((-F.col("c")).alias("neg"), F.col("group").alias("group"))).alias("_top"))
+    zero = F.lit(0).cast("bigint")
+    return (sizes.join(top, "label", "left")
+            .select("label", "size",
+                    F.coalesce(F.col("known"), zero).cast("bigint").alias("known"),
+                    F.col("_top.group").alias("top_group"),
+                    F.coalesce(-F.col("_top.neg"), zero).cast("bigint").alias("top_count"),
+                    safe_ratio(-F.col("_top.neg"), F.col("known"), None).alias("purity")))
