@@ -95,19 +95,35 @@ def prepare_adjacency(adj: DataFrame, score: str, schedule: Schedule,
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = adj.select("id", "nbr", F.col(score).alias("s"),
                       schedule.block_of(F.col("id")).alias("blk"))
-    if hot_ids is not None and hot_ids.isEmpty():
-        hot_ids = None
+    if hot_ids is not None:
+        hot_ids = hot_ids.persist(StorageLevel.MEMORY_AND_DISK)
+        if hot_ids.isEmpty():
+            hot_ids.unpersist()
+            hot_ids = None
     if hot_ids is None:
         cold = base.repartition(n, "nbr").persist(StorageLevel.MEMORY_AND_DISK)
         return PreparedAdjacency(cold, None, None, [cold])
+    cold, hot_rows = split_hot_rows(base, hot_ids, n)
+    return PreparedAdjacency(cold, hot_rows, hot_ids, [cold, hot_rows, hot_ids])
+
+
+def split_hot_rows(base: DataFrame, hot_ids: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Persisted ``(cold, hot)`` parts of an adjacency by whether ``nbr`` is hot.
+
+    Cold rows are hash-partitioned by ``nbr`` to meet the label table, hot
+    rows by ``id``. The adjacency is computed once: the flagged rows are
+    persisted while both parts are written, then released.
+    """
     hot_flag = F.broadcast(hot_ids.select(F.col("id").alias("nbr"), F.lit(True).alias("_hot")))
-    flagged = base.join(hot_flag, "nbr", "left")
+    flagged = base.join(hot_flag, "nbr", "left").persist(StorageLevel.MEMORY_AND_DISK)
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
             .repartition(n, "nbr").persist(StorageLevel.MEMORY_AND_DISK))
     hot_rows = (flagged.where(F.col("_hot").isNotNull()).drop("_hot")
                 .repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK))
-    hot_ids = hot_ids.persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedAdjacency(cold, hot_rows, hot_ids, [cold, hot_rows, hot_ids])
+    cold.count()
+    hot_rows.count()
+    flagged.unpersist()
+    return cold, hot_rows
 
 
 def _block_update(prep: PreparedAdjacency, labels: DataFrame, block: int, step: int,
