@@ -105,7 +105,7 @@ def slpa_cover(spark: SparkSession, folder: str, steps: int = SLPA_STEPS, r: flo
 
 def slpa_cover_distinct_floor(spark: SparkSession, folder: str, steps: int = SLPA_STEPS,
                               r: float = SLPA_R) -> DataFrame:
-    """Overlapping communities by the original rule: two appends per step and
+    """Overlapping communities by the integer rule: two appends per step and
     the integer count-over-distinct threshold."""
     memory = slpa_memory(_graph(spark, folder), steps, copies=2)[steps]
     return slpa_threshold(memory, r, "distinct_floor")

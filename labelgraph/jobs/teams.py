@@ -61,7 +61,7 @@ def team_modularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_modularity_ordered(spark: SparkSession, folder: str) -> DataFrame:
-    """The original program's order-dependent modularity, ascending ids."""
+    """Order-dependent pairwise modularity, pairs taken by ascending id."""
     g, labels, hot = _team_graph(spark, folder)
     return metrics.modularity_ordered_pairs(g.edges, labels, hot)
 
@@ -141,5 +141,5 @@ def team_threshold(spark: SparkSession, folder: str, r: float = 0.5) -> DataFram
 
 
 def team_threshold_distinct_floor(spark: SparkSession, folder: str, r: float = 0.05) -> DataFrame:
-    """The original integer threshold applied to each account's team rows."""
+    """The integer threshold (count div distinct labels) applied to each account's team rows."""
     return threshold_counts(table(spark, folder, "teams"), "account_id", "team_id", r, "distinct_floor")
