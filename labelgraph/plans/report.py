@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,12 +120,13 @@ def _null(type_name: str) -> Column:
 def report_row(graph: Graph, labels: DataFrame | None, algorithm: str, steps: int,
                simplified: bool, wants_metrics: bool = True, wants_communities: bool = True,
                r: float | None = None, cover: DataFrame | None = None,
-               policy: SkewPolicy | None = DEFAULT_POLICY) -> DataFrame:
+               policy: SkewPolicy | None = DEFAULT_POLICY, hot: DataFrame | None = None) -> DataFrame:
     """One report row (see ``REPORT_SCHEMA``) for a finished run.
 
     ``labels`` is a disjoint labelling; ``cover`` the ``(id, labels)`` result
     of an overlapping run. The per-community table is materialized once and
-    all statistics read it.
+    all statistics read it. ``hot`` passes the graph's hub set when the
+    caller already has it; otherwise it is derived under ``policy``.
     """
     spark = graph.edges.sparkSession
     head = [F.lit(algorithm).alias("algorithm"), F.lit(steps).cast("int").alias("steps"),
@@ -133,7 +135,8 @@ def report_row(graph: Graph, labels: DataFrame | None, algorithm: str, steps: in
     r_col = (F.lit(r).cast("double") if algorithm == "SLPA" and r is not None else _null("double")).alias("r")
     one = spark.range(1)
     if wants_metrics and labels is not None:
-        hot = graph_hot_ids(graph.edges, policy)
+        if hot is None:
+            hot = graph_hot_ids(graph.edges, policy)
         table = materialize(metrics.community_table(graph.edges, labels, hot),
                             new_scratch_folder(spark, "communities"))
         quality = metrics.community_quality(table)
@@ -194,9 +197,12 @@ def parameter_sweep(graph: Graph, configs: DataFrame,
     for row in rows:
         groups.setdefault((_family(row["algorithm"]), bool(row["simplify"])), []).append(row)
     graphs: dict[bool, Graph] = {}
+    hubs: dict[bool, DataFrame | None] = {}
     for (family, simplify), members in sorted(groups.items()):
         if simplify not in graphs:
             graphs[simplify] = prepare_graph(graph, simplify, policy)
+            hub_set = graph_hot_ids(graphs[simplify].edges, policy)
+            hubs[simplify] = hub_set.persist(StorageLevel.MEMORY_AND_DISK) if hub_set is not None else None
         g = graphs[simplify]
         wanted = tuple(sorted({int(m["steps"]) for m in members}))
         if family == "SLPA":
@@ -212,9 +218,13 @@ def parameter_sweep(graph: Graph, configs: DataFrame,
                                     bool(m["communities"]), r, cover, policy)
             else:
                 row_df = report_row(g, snaps[steps], m["algorithm"], steps, simplify,
-                                    bool(m["metrics"]), bool(m["communities"]), None, None, policy)
+                                    bool(m["metrics"]), bool(m["communities"]), None, None, policy,
+                                    hubs[simplify])
             (row_df.select(F.lit(m["config_id"]).cast("bigint").alias("config_id"), "*")
              .write.mode("append").parquet(out_folder))
+    for hub_set in hubs.values():
+        if hub_set is not None:
+            hub_set.unpersist()
     return spark.read.parquet(out_folder)
 
 

@@ -30,3 +30,20 @@ def test_sweep_counts_equal_separate_runs(spark):
         alone = metrics.community_count(lpa_pregel(g, steps)).first()["communities"]
         assert count == alone, cid
     assert got[1][:3] == ("LPA_pregel", 1, False)
+
+
+def test_parameter_sweep_rows_equal_single_runs(spark):
+    from labelgraph.plans.report import RunConfig, parameter_sweep, run_report
+
+    graph = build_graph(edges_df(spark, PAIRS))
+    configs = spark.createDataFrame(
+        [(1, "LPA_pregel", 2, False, None, True, True),
+         (2, "LPA", 2, True, None, True, True),
+         (3, "SLPA", 2, False, 0.3, False, True)],
+        "config_id bigint, algorithm string, steps int, simplify boolean, r double, "
+        "metrics boolean, communities boolean")
+    swept = {r.config_id: tuple(r)[1:] for r in parameter_sweep(graph, configs).collect()}
+    for row in configs.collect():
+        config = RunConfig(row.algorithm, row.steps, row.simplify, row.r, row.metrics, row.communities)
+        alone = tuple(run_report(graph, config).first())
+        assert swept[row.config_id] == alone, row.config_id
