@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ from labelgraph.session import materialize, new_scratch_folder
 WIDTH = 5
 #: Examples in a block of the index.
 BLOCK = 64
-#: The summed cosine of neighbours that counts as much as the share among plain examples.
+#: Weight of all that a text says without a distinctive term.
+REST = 2.0
+#: The summed votes of neighbours that count as much as the share among plain examples.
 PRIOR = 0.5
 
 
@@ -42,9 +45,9 @@ class BlockMaxIndex:
     largest: np.ndarray  # of the weights of each term and block
 
     @classmethod
-    def build(cls, rows: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray) -> BlockMaxIndex:
-        """From ``(id, toxic, terms, counts)`` of examples that have a term."""
-        vectors = [unit_vector(np.array(terms), np.array(counts), idf) for _, _, terms, counts in rows]
+    def build(cls, rows: list[tuple[int, int, list[int], list[int], int]], idf: np.ndarray) -> BlockMaxIndex:
+        """From ``(id, toxic, terms, counts, chars)`` of examples that have a term."""
+        vectors = [unit_vector(np.array(terms), np.array(counts), chars, idf) for _, _, terms, counts, chars in rows]
         # Examples that share their heaviest term come together, which tightens the blocks' bounds.
         order = sorted(range(len(rows)), key=lambda i: (rows[i][2][int(vectors[i].argmax())], rows[i][0]))
         example = np.repeat(np.arange(len(rows)), [len(rows[i][2]) for i in order])
@@ -59,9 +62,9 @@ class BlockMaxIndex:
                    np.searchsorted(cell[sort], np.arange(len(idf) * blocks + 1)), example[sort], weight[sort],
                    largest.reshape(len(idf), blocks))
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, chars: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the largest positive cosine, with the cosines; equal ones by position."""
-        vector = unit_vector(terms, counts, self.idf)
+        vector = unit_vector(terms, counts, chars, self.idf)
         bounds = vector @ self.largest[terms]
         blocks = self.largest.shape[1]
         found, scores = np.empty(0, np.int64), np.empty(0)
@@ -79,9 +82,10 @@ class BlockMaxIndex:
         return found, scores
 
 
-def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(weights @ weights)
+def unit_vector(terms: np.ndarray, counts: np.ndarray, chars: int, idf: np.ndarray) -> np.ndarray:
+    """Weights of a text's terms by their density. The rest of the text is one more term, which no other text has."""
+    weights = np.log1p(1000 * counts / chars) * idf[terms]
+    return weights / np.sqrt(weights @ weights + REST ** 2)
 
 
 def distinctive_terms(examples: DataFrame, most: int, least_docs: int = 5) -> list[str]:
@@ -110,14 +114,14 @@ def distinctive_terms(examples: DataFrame, most: int, least_docs: int = 5) -> li
     terms = (examples.select("text", "toxic").mapInArrow(count, "term string, toxic int, n bigint")
              .groupBy("term").agg(of(1).alias("in_toxic"), of(0).alias("in_clean"))
              .where((a + b >= least_docs) & (a + b < n)).withColumn("chi2", chi2)
-             # 20 is far beyond what chance gives among a million terms.
-             .where((F.col("chi2") >= 20) & ((lift >= 4) | (lift <= 0.25)))
+             # 40 is far beyond what chance gives among a million terms; long texts hold many terms of a small lift.
+             .where((F.col("chi2") >= 40) & ((lift >= 10) | (lift <= 0.1)))
              .orderBy(F.desc("chi2"), "term").limit(most))
     return [row["term"] for row in terms.collect()]
 
 
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``(doc_id, terms, counts)`` for every row: which of ``terms`` its whole text holds, and how often."""
+    """``(doc_id, terms, counts, chars)`` for every row: which of ``terms`` its whole text holds, and how often."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
@@ -129,9 +133,12 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
                      if terms else [] for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([[t for t, _ in x] for x in found], pa.list_(pa.int32())),
-                pa.array([[n for _, n in x] for x in found], pa.list_(pa.int32()))], ["doc_id", "terms", "counts"])
+                pa.array([[n for _, n in x] for x in found], pa.list_(pa.int32())),
+                pc.fill_null(pc.utf8_length(batch["text"]), 0).cast(pa.int64())],
+                ["doc_id", "terms", "counts", "chars"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, terms array<int>, counts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        find, "doc_id bigint, terms array<int>, counts array<int>, chars bigint")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 2_000,
@@ -143,7 +150,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     examples. Term weights come from all documents.
 
     ``score`` is the estimated probability that the text is toxic: the share of
-    toxic ones among the nearest examples, each weighted by its cosine, mixed
+    toxic ones among the nearest examples, each weighted by its squared cosine, mixed
     with the share among examples without any distinctive term, which alone
     decides for null, empty and unsuspicious texts. It is 0 without examples.
     ``evidence`` lists the ``(doc_id, cosine)`` of the nearest examples. Repeated
@@ -161,8 +168,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     holding = dict(found.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     idf = 1 + np.log((1 + n_docs) / (1 + np.array([holding.get(t, 0) for t in range(len(terms))], float)))
     examples = [tuple(row) for row in found.join(chosen, "doc_id").dropDuplicates(["doc_id"])
-                .select("doc_id", "toxic", "terms", "counts").collect()]
-    plain = [toxic for _, toxic, own, _ in examples if not own]
+                .select("doc_id", "toxic", "terms", "counts", "chars").collect()]
+    plain = [toxic for _, toxic, own, _, _ in examples if not own]
     base = (sum(plain) + 0.5) / (len(plain) + 1) if examples else 0.0
     index = spark.sparkContext.broadcast(BlockMaxIndex.build([x for x in examples if x[2]], idf))
 
@@ -170,10 +177,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
         known = index.value
         for batch in batches:
             scores, evidence = [], []
-            for own, counts in zip(batch["terms"], batch["counts"], strict=True):
-                near, cosines = (known.nearest(np.array(own.values), np.array(counts.values), neighbours)
+            for own, counts, chars in zip(batch["terms"], batch["counts"], batch["chars"].to_pylist(), strict=True):
+                near, cosines = (known.nearest(np.array(own.values), np.array(counts.values), chars, neighbours)
                                  if len(own) and len(known.ids) else (np.empty(0, int), np.empty(0)))
-                scores.append((float(known.toxic[near] @ cosines) + base * PRIOR) / (float(cosines.sum()) + PRIOR))
+                votes = cosines ** 2
+                scores.append((float(known.toxic[near] @ votes) + base * PRIOR) / (float(votes.sum()) + PRIOR))
                 evidence.append([{"doc_id": i, "cosine": c} for i, c in
                                  zip(known.ids[near].tolist(), cosines.tolist(), strict=True)])
             yield pa.RecordBatch.from_arrays([
