@@ -4,11 +4,12 @@ Texts are sets of word shingles. Of each set the minima of many universal hash
 functions are taken and joined to bands; texts that share a band are
 candidates. Signatures sort out most false ones, and the full sets decide.
 
-Texts with equal sets are one class and take part once. Within a band's bucket
-members are compared with a few leaders, not with each other. What a leader
-links is one group, so only members of different groups go on to the next
-leaders, until no bucket holds two groups. This finds the same groups as
-comparing all pairs.
+Texts with equal sets are one class and take part once. The members of a band's
+bucket are compared with its hub, the one that shares most bands with others,
+and not with each other: what the hub links is one group already. Only members
+that it doesn't link are then compared with the others around it, many at a
+time, and just the links that join two groups are kept. This finds the same
+groups as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -34,6 +35,9 @@ SIGNATURE = 128
 #: Shingles hashed at a time, so that the hashes stay in the processor's cache.
 AT_ONCE = 512
 
+#: Texts on either side of a block that is compared at once.
+BLOCK = 256
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,6 +139,65 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similar
             .where(100 * common >= percent * union).select("a", "b"))
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often[column] > 1
+    rows, column = rows[shared], (np.cumsum(often > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    counts = np.diag([float(len(x)) for x in sets])
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        own = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[rows[own], column[own] - start] = 1
+        counts += held @ held.T
+    counts[np.diag_indices(len(sets))] = [len(x) for x in sets]
+    return counts
+
+
+def joining_links(ids: np.ndarray, groups: np.ndarray, apart: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Of all links between a text that is ``apart`` and any other, enough to join the groups that they join."""
+    groups, links = groups.copy(), []
+    for i in np.flatnonzero(apart):
+        others = np.flatnonzero(linked[i] & (groups != groups[i]))
+        for group, first in zip(*np.unique(groups[others], return_index=True), strict=True):
+            links.append((int(ids[i]), int(ids[others[first]])))
+            groups[groups == group] = groups[i]
+    return links
+
+
+def _links_around_hubs(around: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join groups, from ``around(hub, id, component, apart)``.
+
+    The texts around a hub are dealt to blocks, and each block of texts that are
+    apart from it meets each block of all texts.
+    """
+    percent = round(100 * similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
+        counts = common_counts([x.values.to_numpy() for x in table["shingles"].combine_chunks()])
+        sizes = np.diag(counts)
+        linked = 100 * counts >= percent * (sizes[:, None] + sizes - counts)
+        links = joining_links(ids, groups, table["apart"].to_numpy(), linked)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    sizes = (around.groupBy("hub").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("int")).alias("n_apart"))
+             .where("n > 1 and n_apart > 0"))
+    dealt = around.join(sizes, "hub").join(sets, "id")
+    place = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
+    columns = ["id", "component", "shingles"]
+    sides = dealt.where("apart").select("hub", place("n_apart").alias("i"), every("n").alias("j"), *columns, "apart")
+    sides = sides.unionByName(dealt.select("hub", every("n_apart").alias("i"), place("n").alias("j"), *columns,
+                                           F.lit(False).alias("apart")))
+    return sides.groupBy("hub", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -155,31 +218,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     members = chosen.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = save(attach(members, save(shared, "shared-buckets"), "bucket", "n").select("bucket", "id"), "members")
+    members = save(attach(members, save(shared, "shared-buckets"), "bucket", "n"), "members")
     sets = save(_shingle_sets(docs, members.select("id").distinct(), width).dropDuplicates(["id"]), "shingle-sets")
     signatures = chosen.select("id", "n_shingles", "signature").dropDuplicates(["id"])
 
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = spark.createDataFrame([], "id bigint, component bigint")
-    members, leaders = members.withColumn("component", F.col("id")), 1
-    while not members.isEmpty():
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        leading = ranked.where(F.col("rank") <= leaders).select(
-            "bucket", F.col("id").alias("a"), F.col("component").alias("component_a"))
-        pairs = (members.join(leading, "bucket").where("a < id and component_a <> component")
-                 .select("a", F.col("id").alias("b")).distinct())
-        new = save(_confirmed(save(pairs, "pairs"), signatures, sets, similarity), "confirmed")
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            groups = components(links)
-        # Leaders have met everyone; the others go on where their bucket still holds two groups.
-        rest = (members.join(leading.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
-                .drop("component").join(groups, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        rest = save(rest, "unmet-members")
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = save(rest.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi"), "members")
-        leaders *= 4
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = (members.join(company, "id").groupBy("bucket", "n")
+            .agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("hub"))
+            .select("bucket", "n", (-F.col("hub.id")).alias("hub")))
+    pairs = save(attach(members.drop("n"), save(hubs, "hubs"), "bucket", "n").where("hub <> id")
+                 .select("hub", "id").distinct(), "pairs")
+    links = save(_confirmed(pairs.toDF("a", "b"), signatures, sets, similarity), "links")
+    groups = components(links)
+    of_hub = groups.toDF("hub", "hub_component")
+    component = F.coalesce("component", "id")
+    around = (pairs.join(groups, "id", "left").join(of_hub, "hub", "left")
+              .select("hub", "id", component.alias("component"),
+                      (component != F.coalesce("hub_component", "hub")).alias("apart")))
+    more = save(_links_around_hubs(save(around, "around-hubs"), sets, similarity), "more-links")
+    groups = components(links.unionByName(more))
 
     named = save(classes.join(groups, "id", "left")
                  .select("digest", "n", F.coalesce("component", "id").alias("component_id")), "named-classes")
