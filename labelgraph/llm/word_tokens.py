@@ -9,6 +9,7 @@ parts have been encoded before.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,14 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: A text with one of these characters is cut with a pattern; in others only a space or a line end comes before a space.
-UNUSUAL_SPACES = [chr(c) for c in [9, 11, 12, 13, *range(28, 32), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                   0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
+#: White space that a tokenizer may join to a space after it; texts with any of it are encoded as a whole.
+UNSAFE = (r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+          r"|[ \n] ")
 SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 #: Stands between words that are encoded together; it forms tokens of its own.
 SEPARATOR = " \x01"
 WORDS_TOGETHER = 1_000
+#: How vocabularies write a space before a token, and the end of a word after one.
+SPACE, WORD_END = "\u0120", "</w>"
 
 #: Texts of more characters are encoded in pieces, which bounds the memory a text takes.
 LONG_TEXT = 1 << 21
@@ -35,26 +38,6 @@ LONG_TEXT = 1 << 21
 MAX_WORDS = 600_000
 
 
-class _Index(dict):
-    """Number of each word, in order of first appearance; new words are also listed."""
-
-    def __init__(self):
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
-def parts_of(text: str) -> list[str]:
-    """The text cut at its safe spaces, each of which is left out."""
-    if "  " in text or "\n " in text or any(space in text for space in UNUSUAL_SPACES):
-        first, *rest = SAFE_CUT.split(text)
-        return [first, *(part[1:] for part in rest)]
-    return text.split(" ")
-
-
 class WordTokenizer:
     """Encodes texts as the tokenizer file's own library does, without added special tokens."""
 
@@ -63,11 +46,16 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        # A word of letters only has one token that begins with a space, or one that ends a word.
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.closes = any(name.endswith(WORD_END) for name in names)
+        self.marks_word = np.array([name.endswith(WORD_END) if self.closes else name.startswith(SPACE)
+                                    for name in names])
         self._forget()
 
     def _forget(self) -> None:
-        self.index = _Index()
-        self.ids = np.empty(0, np.uint32)
+        self.index: dict[str, int] = {}
+        self.ids = [np.empty(0, np.uint32)]
         self.ends = np.zeros(1, np.int64)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,9 +66,12 @@ class WordTokenizer:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words with a space before each, many in one call of the tokenizer."""
-        joined = ["".join(f" {word}{SEPARATOR}" for word in words[i:i + WORDS_TOGETHER])
-                  for i in range(0, len(words), WORDS_TOGETHER)]
-        ids, _ = self._encode_each(joined)
+        if all(map(str.isalpha, words)):
+            ids, _ = self._encode_each([" " + " ".join(words)])
+            marks = np.flatnonzero(self.marks_word[ids])
+            if len(marks) == len(words):
+                return ids, np.diff(marks, prepend=-1) if self.closes else np.diff(marks, append=len(ids))
+        ids, _ = self._encode_each(["".join(f" {word}{SEPARATOR}" for word in words)])
         marks = np.flatnonzero(ids == self.separator[-1])
         if len(marks) != len(words):  # a word holds the separator's own character
             return self._encode_each([" " + word for word in words])
@@ -90,58 +81,65 @@ class WordTokenizer:
             keep[marks - back] = False
         return ids[keep], np.diff(marks, prepend=-1) - width
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, those of letters only before the others."""
+        words.sort(key=str.isalpha, reverse=True)
+        letters = sum(map(str.isalpha, words))
+        for own in (words[:letters], words[letters:]):
+            for start in range(0, len(own), WORDS_TOGETHER):
+                run = own[start:start + WORDS_TOGETHER]
+                self.index.update(zip(run, range(len(self.ends) - 1, len(self.ends) - 1 + len(run)), strict=True))
+                self._add(*self._encode_words(run))
+
     def _add(self, ids: np.ndarray, counts: np.ndarray) -> None:
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids.append(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 
-    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every word of the texts, and how many words each text has."""
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of every word of the texts, and where each text's words end."""
         if len(self.index) > MAX_WORDS:
             self._forget()
-        words: list[str] = []
-        firsts: list[str] = []
-        sizes = np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            parts = parts_of(text)
-            sizes[i] = len(parts)
-            firsts.append(parts[0])
-            words += parts
-        numbers = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        if self.index.new:
-            self._add(*self._encode_words(self.index.new))
-            self.index.new = []
+        whole = pc.match_substring_regex(texts, UNSAFE)
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        stops = parts.offsets.to_numpy().astype(np.int64)
+        coded = parts.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if new := [word for word in words if word not in self.index]:
+            self._learn(new)
+        numbers = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         # A text's first word has no space before it, so it gets a number of its own for this call.
+        firsts = pc.if_else(whole, texts, parts.values.take(pa.array(stops[:-1])))
+        numbers[stops[:-1]] = len(self.ends) - 1 + np.arange(len(texts))
         self.kept = len(self.ends), len(self.ids)
-        numbers[np.cumsum(sizes) - sizes] = len(self.ends) - 1 + np.arange(len(texts))
-        self._add(*self._encode_each(firsts))
-        return numbers, sizes
+        self._add(*self._encode_each(firsts.to_pylist()))
+        return numbers, stops
 
     def _drop_firsts(self) -> None:
         self.ends, self.ids = self.ends[:self.kept[0]], self.ids[:self.kept[1]]
 
-    def count(self, texts: list[str]) -> np.ndarray:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        numbers, sizes = self._words(texts)
+        numbers, stops = self._words(texts)
         totals = np.concatenate([[0], np.cumsum(np.diff(self.ends)[numbers])])
         self._drop_firsts()
-        ends = np.cumsum(sizes)
-        return totals[ends] - totals[ends - sizes]
+        return np.diff(totals[stops])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and the number of ids of each text."""
-        numbers, sizes = self._words(texts)
+        numbers, stops = self._words(texts)
         lengths = np.diff(self.ends)[numbers]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.cumsum(sizes)
         at = np.repeat(self.ends[numbers] - totals[:-1], lengths) + np.arange(totals[-1])
-        ids = self.ids[at]
+        ids = np.concatenate(self.ids)
         self._drop_firsts()
-        return ids, totals[ends] - totals[ends - sizes]
+        self.ids = [ids[:self.ends[-1]]]
+        return ids[at], np.diff(totals[stops])
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once by each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on each core
     return WordTokenizer(path)
 
 
@@ -154,7 +152,7 @@ def cut_long(text: str, most: int) -> list[str]:
     return [*pieces, text[start:]]
 
 
-def text_runs(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_runs(batch: pa.RecordBatch, most: int = 1 << 22) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of rows with about ``most`` bytes of text, one row at least, and their texts (null: empty)."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, start = np.cumsum(sizes), 0
@@ -162,29 +160,28 @@ def text_runs(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[tuple[pa.R
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
         run = batch.slice(start, stop - start)
-        yield run, [text or "" for text in run["text"].to_pylist()]
+        yield run, pc.fill_null(run["text"], "")
         start = stop
 
 
-def encode_texts(path: str, texts: list[str], end_id: int | None = None) -> list[np.ndarray]:
-    """The ids of each text, followed by ``end_id`` if there is one."""
-    tokenizer, out = word_tokenizer(path), []
-    end = np.array([] if end_id is None else [end_id], np.uint32)
-    short = [text for text in texts if len(text) <= LONG_TEXT]
-    ids, counts = tokenizer.encode(short) if short else (np.empty(0, np.uint32), np.empty(0, np.int64))
-    encoded = iter(np.split(ids, np.cumsum(counts)[:-1]) if short else [])
-    for text in texts:
-        if len(text) <= LONG_TEXT:
-            out.append(np.concatenate([next(encoded), end]))
-        else:
-            out.append(np.concatenate([*(tokenizer.encode([x])[0] for x in cut_long(text, LONG_TEXT)), end]))
-    return out
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts with long ones cut into pieces, and where each text's pieces begin."""
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= LONG_TEXT:
+        return texts, np.arange(len(texts))
+    pieces = [cut_long(text, LONG_TEXT) for text in texts.to_pylist()]
+    starts = np.cumsum([0, *map(len, pieces)])[:-1]
+    return pa.array(chain.from_iterable(pieces), pa.string()), starts
+
+
+def encode_texts(path: str, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+    """The ids of each text, followed by ``end_id``."""
+    pieces, starts = _pieces(texts)
+    ids, counts = word_tokenizer(path).encode(pieces)
+    ends = np.cumsum(np.add.reduceat(counts, starts))
+    return np.split(np.insert(ids, ends, end_id), ends[:-1] + np.arange(1, len(ends)))
 
 
-def count_tokens(path: str, texts: list[str]) -> np.ndarray:
+def count_tokens(path: str, texts: pa.Array) -> np.ndarray:
     """The number of tokens of each text."""
-    tokenizer = word_tokenizer(path)
-    pieces = [cut_long(text, LONG_TEXT) for text in texts]
-    if all(len(x) == 1 for x in pieces):
-        return tokenizer.count(texts)
-    return np.array([sum(int(tokenizer.count([x])[0]) for x in own) for own in pieces], np.int64)
+    pieces, starts = _pieces(texts)
+    return np.add.reduceat(word_tokenizer(path).count(pieces), starts)
