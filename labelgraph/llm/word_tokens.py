@@ -35,7 +35,7 @@ SPACE, WORD_END = "\u0120", "</w>"
 LONG_TEXT = 1 << 21
 
 #: Distinct words remembered by one Python worker; beyond it the memory starts anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_200_000
 
 
 class WordTokenizer:
@@ -152,7 +152,7 @@ def cut_long(text: str, most: int) -> list[str]:
     return [*pieces, text[start:]]
 
 
-def text_runs(batch: pa.RecordBatch, most: int = 1 << 22) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_runs(batch: pa.RecordBatch, most: int = 1 << 23) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of rows with about ``most`` bytes of text, one row at least, and their texts (null: empty)."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, start = np.cumsum(sizes), 0
