@@ -22,11 +22,8 @@ def weight_to_fixed(weight: Column) -> Column:
 
 
 def decimal_text(value: Column) -> Column:
-    """Plain decimal text for a double (no exponent), trailing zeros removed.
+    """Text that reads back as the same double; whole numbers have no fraction.
 
-    Twenty fractional digits keep a relative error far below 1e-9 for every
-    value a report holds.
+    Very small and very large values are written with an exponent.
     """
-    fixed = F.format_string("%.20f", value)
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(trimmed)
+    return F.regexp_replace(value.cast("double").cast("string"), r"\.0$", "")

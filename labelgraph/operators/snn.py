@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.functions.hashing import HASH_BITS, seeded_hash
 from labelgraph.graph import Graph, endpoint_ids
 from labelgraph.operators.neighbors import adjacency, degrees
 from labelgraph.operators.skew import lookup_join
@@ -93,27 +92,16 @@ def simplify_graph(graph: Graph, keep: str = "both", hot: DataFrame | None = Non
     return Graph(vertices, both_ok.select("src", "dst", "weight"))
 
 
-def zero_weight_share(edges: DataFrame, sample_pairs: int = 200_000,
-                      hot: DataFrame | None = None) -> DataFrame:
-    """One row ``(zero_share, edges)``: the estimated share of edge copies whose
-    endpoints share no neighbour, and the exact edge count.
+def zero_weight_share(edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """One row ``(zero_share, edges)``: the share of edge copies whose endpoints
+    share no neighbour, and the edge count.
 
-    Distinct pairs are sampled by a seeded hash with probability
-    ``min(1, sample_pairs / pairs)``; only sampled pairs are weighted, and the
-    share is the ratio of their zero-weight copies to all their copies. With
-    the default sample the standard error stays below 0.002; graphs with
-    fewer pairs than ``sample_pairs`` are measured exactly.
+    Every distinct pair is weighed once and counts with all its copies; the
+    share is null without edges.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    totals = pairs.agg(F.count(F.lit(1)).alias("_pairs"), F.sum("copies").alias("_edges"))
-    rate = F.least(F.lit(1.0), F.lit(float(sample_pairs)) / F.col("_pairs"))
-    cutoff = (rate * F.lit(float(1 << HASH_BITS)))
-    sampled = (pairs.crossJoin(totals)
-               .where(seeded_hash("sample", F.col("src"), F.col("dst")).cast("double") < cutoff)
-               .select("src", "dst", "copies"))
-    weights = _pair_weights(sampled.select("src", "dst"), adjacency(edges), hot)
-    scored = sampled.join(weights, ["src", "dst"], "left")
-    share = scored.agg(
-        (F.sum(F.when(F.col("weight").isNull(), F.col("copies")).otherwise(0))
-         / F.sum("copies")).cast("double").alias("zero_share"))
-    return share.crossJoin(totals.select(F.coalesce(F.col("_edges"), F.lit(0)).cast("bigint").alias("edges")))
+    weights = _pair_weights(pairs.select("src", "dst"), adjacency(edges), hot)
+    zero_copies = F.when(F.col("weight").isNull(), F.col("copies")).otherwise(0)
+    return pairs.join(weights, ["src", "dst"], "left").agg(
+        (F.sum(zero_copies) / F.sum("copies")).cast("double").alias("zero_share"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("edges"))
