@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelgraph.session import new_scratch_folder
+from labelgraph.session import state_folder
 from labelgraph.sources.tables import table, vertex_names
 from labelgraph.streaming.graph_streams import run_degrees, run_edge_lines, run_vertices
 
 
 def _folders(spark: SparkSession, purpose: str, out_folder: str | None) -> tuple[str, str]:
-    base = out_folder or new_scratch_folder(spark, purpose)
+    base = out_folder or state_folder(spark, purpose)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -32,6 +32,6 @@ def vertices_stream(spark: SparkSession, folder: str, out_folder: str | None = N
 
 def edge_lines_stream(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Edge CSV lines parsed as they arrive; unparsable lines set aside."""
-    base = out_folder or new_scratch_folder(spark, "edge-lines-stream")
+    base = out_folder or state_folder(spark, "edge-lines-stream")
     schema = table(spark, folder, "edge_lines").schema
     return run_edge_lines(spark, folder, f"{base}/parsed", f"{base}/rejected", f"{base}/checkpoint", schema)

@@ -43,6 +43,16 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/labelgraph-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, purpose: str) -> str:
+    """The folder in which a job keeps what a restart continues from.
+
+    It lies in the folder named by the session setting ``labelgraph.state.dir``.
+    Without that setting the folder is new, and the job starts from the beginning.
+    """
+    root = spark.conf.get("labelgraph.state.dir", None)
+    return f"{root.rstrip('/')}/{purpose}" if root else new_scratch_folder(spark, purpose)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

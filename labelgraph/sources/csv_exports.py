@@ -76,10 +76,11 @@ def split_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file", "line_no", "line",
         stripped(F.get(parts, 0)).alias("src_text"),
         stripped(F.get(parts, 1)).alias("dst_text"))
-    ok = is_integer_text(F.col("src_text")) & is_integer_text(F.col("dst_text"))
+    # An id may look like an integer and still not fit 64 bits.
+    ids = [F.when(is_integer_text(F.col(c)), F.col(c).try_cast("bigint")) for c in ("src_text", "dst_text")]
+    ok = ids[0].isNotNull() & ids[1].isNotNull()
     good = data.where(ok).select("file", "line_no",
-                                 F.col("src_text").cast("bigint").alias("src"),
-                                 F.col("dst_text").cast("bigint").alias("dst"))
+                                 ids[0].alias("src"), ids[1].alias("dst"))
     bad = data.where(~ok).select("file", "line_no", "line")
     return good, bad
 
@@ -112,9 +113,9 @@ def read_vertex_csv(spark: SparkSession, path: str, header: bool = True) -> Data
     cols = raw.columns
     if len(cols) < 2:
         raise ValueError(f"vertex file {path} needs at least two columns")
-    return raw.select(
-        checked_id(stripped(F.col(cols[0])), "vertex id", F.input_file_name()).alias("id"),
-        F.col(cols[1]).alias("name"))
+    return raw.toDF(*map(str, range(len(cols)))).select(
+        checked_id(stripped(F.col("0")), "vertex id", F.input_file_name()).alias("id"),
+        F.col("1").alias("name"))
 
 
 def read_edge_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -124,6 +125,6 @@ def read_edge_csv(spark: SparkSession, path: str, header: bool = True) -> DataFr
     if len(cols) < 2:
         raise ValueError(f"edge file {path} needs at least two columns")
     where = F.input_file_name()
-    return raw.select(
-        checked_id(stripped(F.col(cols[0])), "source id", where).alias("src"),
-        checked_id(stripped(F.col(cols[1])), "destination id", where).alias("dst"))
+    return raw.toDF(*map(str, range(len(cols)))).select(
+        checked_id(stripped(F.col("0")), "source id", where).alias("src"),
+        checked_id(stripped(F.col("1")), "destination id", where).alias("dst"))

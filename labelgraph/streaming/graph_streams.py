@@ -29,11 +29,12 @@ from labelgraph.sources.csv_exports import split_edge_lines
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` appearing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of table ``name`` appearing in ``folder``: single Parquet
+    files whose names begin with ``name``, or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def degree_deltas(follows: DataFrame) -> DataFrame:
