@@ -10,10 +10,10 @@ from labelgraph.graph import Graph
 from labelgraph.operators.labels import smallest_group
 from labelgraph.plans import metrics
 from labelgraph.plans import propagation as prop
-from labelgraph.plans.report import (RunConfig, detect_communities, parameter_sweep, run_report,
+from labelgraph.plans.report import (RunConfig, detect_communities, parameter_sweep, prepare_graph, run_report,
                                      sweep_community_counts, validate_configs)
 from labelgraph.plans.slpa import slpa_memory, slpa_threshold
-from labelgraph.session import new_scratch_folder
+from labelgraph.session import new_scratch_folder, state_folder
 from labelgraph.sources.report_csv import append_report
 from labelgraph.sources.tables import follower_graph, table
 
@@ -61,19 +61,33 @@ def pregel_snapshots(spark: SparkSession, folder: str, steps: int = 5) -> DataFr
 
 
 def pregel_resumable(spark: SparkSession, folder: str, steps: int = 10,
-                     state_folder: str | None = None) -> DataFrame:
+                     saved_labels: str | None = None) -> DataFrame:
     """Synchronous propagation saving labels after every step; started again
-    with the same ``state_folder`` it continues from the last saved step."""
-    state = state_folder or new_scratch_folder(spark, "pregel-state")
+    with the same ``saved_labels`` folder it continues from the last saved step."""
+    state = saved_labels or state_folder(spark, "pregel-state")
     return prop.lpa_pregel_resumable(_graph(spark, folder), steps, state)
 
 
 def pregel_simplified_labels(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
     """Synchronous propagation on the shared-neighbour simplified graph."""
-    from labelgraph.plans.report import prepare_graph
     return prop.lpa_pregel(prepare_graph(_graph(spark, folder), True), steps)
 
 
+def async_simplified_labels(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """Asynchronous propagation on the shared-neighbour simplified graph."""
+    return prop.lpa(prepare_graph(_graph(spark, folder), True), steps)
+
+
+def shuffled_simplified_labels(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """Asynchronous propagation in seeded random order on the simplified graph."""
+    return prop.lpa_shuffle(prepare_graph(_graph(spark, folder), True), steps)
+
+
+def directed_simplified_labels(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """Directed propagation on the shared-neighbour simplified graph."""
+    return prop.dlpa(prepare_graph(_graph(spark, folder), True), steps)
+
+
 def pregel_community_quality(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
     """Communities of a 5-step synchronous run with size, density, separability."""
     g = _graph(spark, folder)

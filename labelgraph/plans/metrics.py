@@ -12,7 +12,7 @@ Definitions, per community c with n vertices:
 * ``internal`` = distinct ordered pairs u->w with both ends in c (self-loops
   included, each pair once however many copies);
 * ``total_out`` = summed out-degree of c's vertices, every copy counted;
-* ``possible`` = n(n-1); density = 2 internal / possible, 0 when n = 1
+* ``possible`` = n(n-1), null beyond 64 bits; density = 2 internal / possible, 0 when n = 1
   (reciprocal edges can push it above 1);
 * separability = internal / (total_out - internal), 0 when nothing leaves.
 """
@@ -72,7 +72,7 @@ def community_table(edges: DataFrame, labels: DataFrame, hot: DataFrame | None =
     zero = F.lit(0).cast("bigint")
     return (sizes.join(per_src, "label", "left").join(per_dst, "label", "left")
             .select("label", "n",
-                    (n_wide * (n_wide - F.lit(1))).cast("bigint").alias("possible"),
+                    (n_wide * (n_wide - F.lit(1))).try_cast("bigint").alias("possible"),
                     F.coalesce("internal", zero).alias("internal"),
                     F.coalesce("total_out", zero).alias("total_out"),
                     F.coalesce("e_c", zero).alias("e_c"),
@@ -101,7 +101,7 @@ def modularity_from_table(table: DataFrame) -> DataFrame:
 
 def density_expr():
     return F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(
-        safe_ratio(F.lit(2) * F.col("internal"), F.col("possible")))
+        safe_ratio(F.lit(2) * F.col("internal"), F.col("n").cast("double") * (F.col("n") - 1)))
 
 
 def separability_expr():

@@ -290,8 +290,8 @@ def lpa_pregel_resumable(graph: Graph, steps: int, state_folder: str,
     """
     spark = graph.edges.sparkSession
     done = _saved_steps(spark, state_folder, 1)
-    last = done[-1] if done else 0
-    if last >= steps and steps in done:
+    last = max((step for step in done if step <= steps), default=0)
+    if last == steps:
         return spark.read.parquet(f"{state_folder}/step={steps:06d}-block=0").select("id", "label")
     start = None
     if last:

@@ -15,9 +15,10 @@ snapshot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ from labelgraph.session import materialize, new_scratch_folder
 
 DEFAULTS = {"algorithm": "LPA", "steps": 10, "simplify": False, "r": 0.05}
 
+#: Independent runs of a sweep whose jobs share the cluster at any time.
+CONCURRENT_RUNS = 6
+
 REPORT_SCHEMA = (
     "algorithm string, steps int, simplified boolean, "
     "separability_max double, separability_min double, separability_avg double, separability_median double, "
@@ -186,7 +190,8 @@ def parameter_sweep(graph: Graph, configs: DataFrame,
     The configuration table is a small parameter list and is read on the
     driver; graph data never is. Configurations are grouped by algorithm
     family and simplification; each group runs once to its largest step
-    count, saving labels (or memories) at each requested step.
+    count, saving labels (or memories) at each requested step. The groups do
+    not depend on each other, so Spark gets the jobs of several at a time.
     """
     require_valid_configs(configs)
     spark = graph.edges.sparkSession
@@ -198,11 +203,12 @@ def parameter_sweep(graph: Graph, configs: DataFrame,
         groups.setdefault((_family(row["algorithm"]), bool(row["simplify"])), []).append(row)
     graphs: dict[bool, Graph] = {}
     hubs: dict[bool, DataFrame | None] = {}
-    for (family, simplify), members in sorted(groups.items()):
-        if simplify not in graphs:
-            graphs[simplify] = prepare_graph(graph, simplify, policy)
-            hub_set = graph_hot_ids(graphs[simplify].edges, policy)
-            hubs[simplify] = hub_set.persist(StorageLevel.MEMORY_AND_DISK) if hub_set is not None else None
+    for simplify in sorted({simplify for _, simplify in groups}):
+        graphs[simplify] = prepare_graph(graph, simplify, policy)
+        hub_set = graph_hot_ids(graphs[simplify].edges, policy)
+        hubs[simplify] = hub_set.persist(StorageLevel.MEMORY_AND_DISK) if hub_set is not None else None
+
+    def run_group(family: str, simplify: bool, members: list) -> None:
         g = graphs[simplify]
         wanted = tuple(sorted({int(m["steps"]) for m in members}))
         if family == "SLPA":
@@ -221,17 +227,26 @@ def parameter_sweep(graph: Graph, configs: DataFrame,
                                     bool(m["metrics"]), bool(m["communities"]), None, None, policy,
                                     hubs[simplify])
             (row_df.select(F.lit(m["config_id"]).cast("bigint").alias("config_id"), "*")
-             .write.mode("append").parquet(out_folder))
+             .write.parquet(f"{out_folder}/{m['config_id']}"))
+
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        # The longest runs start first.
+        started = [pool.submit(inheritable_thread_target(spark)(run_group), family, simplify, members)
+                   for (family, simplify), members in sorted(
+                       groups.items(), key=lambda group: -max(int(m["steps"]) for m in group[1]))]
+        for run in started:
+            run.result()
     for hub_set in hubs.values():
         if hub_set is not None:
             hub_set.unpersist()
-    return spark.read.parquet(out_folder)
+    return spark.read.parquet(*(f"{out_folder}/{row['config_id']}" for row in rows))
 
 
 def sweep_community_counts(graph: Graph, configs: DataFrame,
                            policy: SkewPolicy | None = DEFAULT_POLICY) -> DataFrame:
     """Community counts for the synchronous configurations, one shared run per
     simplification setting, counted at every requested step."""
+    require_valid_configs(configs)
     spark = graph.edges.sparkSession
     sync = (configs.where(F.col("algorithm").isin("LPA_pregel", "LPA_spark"))
             .select("config_id", "algorithm", "steps", "simplify"))
