@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -16,13 +15,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")
@@ -42,11 +34,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="labelgraph-test-")
-
-
-def edges_df(spark, pairs):
-    return spark.createDataFrame([(int(a), int(b)) for a, b in pairs], "src bigint, dst bigint")
-
-
-def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())

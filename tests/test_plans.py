@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import edges_df
+from small_tables import edges_df
 from labelgraph.graph import build_graph
 from labelgraph.operators.skew import SkewPolicy, hot_vertices
 from labelgraph.operators.neighbors import degrees

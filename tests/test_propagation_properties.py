@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import edges_df
+from small_tables import edges_df
 from labelgraph.graph import build_graph
 from labelgraph.operators.skew import SkewPolicy
 from labelgraph.plans import propagation as prop

@@ -7,7 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import edges_df
+from small_tables import edges_df
 from labelgraph.graph import build_graph
 from labelgraph.plans.propagation import lpa_pregel, lpa_pregel_resumable
 from labelgraph.session import list_children

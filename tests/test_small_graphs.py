@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edges_df, rows
+from small_tables import edges_df, rows
 from labelgraph.functions.hashing import seeded_hash
 from labelgraph.graph import Graph, build_graph, endpoint_ids
 from labelgraph.operators.labels import with_labels

@@ -8,7 +8,7 @@ import xml.etree.ElementTree as ET
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edges_df
+from small_tables import edges_df
 from labelgraph.graph import Graph, build_graph
 from labelgraph.plans.report import REPORT_SCHEMA, validate_configs, parameter_sweep
 from labelgraph.sources.csv_exports import (parse_edge_lines, parse_vertex_lines, read_edge_csv,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import edges_df
+from small_tables import edges_df
 from labelgraph.graph import build_graph
 from labelgraph.plans import metrics
 from labelgraph.plans.propagation import lpa_pregel
