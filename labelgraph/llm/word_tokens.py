@@ -35,7 +35,7 @@ SPACE, WORD_END = "\u0120", "</w>"
 LONG_TEXT = 1 << 21
 
 #: Distinct words remembered by one Python worker; beyond it the memory starts anew.
-MAX_WORDS = 1_200_000
+MAX_WORDS = 600_000
 
 
 class WordTokenizer:
@@ -129,7 +129,9 @@ class WordTokenizer:
         numbers, stops = self._words(texts)
         lengths = np.diff(self.ends)[numbers]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat(self.ends[numbers] - totals[:-1], lengths) + np.arange(totals[-1])
+        # 32 bits are enough for a run's positions and halve what they take.
+        at = np.repeat((self.ends[numbers] - totals[:-1]).astype(np.int32), lengths)
+        at += np.arange(totals[-1], dtype=np.int32)
         ids = np.concatenate(self.ids)
         self._drop_firsts()
         self.ids = [ids[:self.ends[-1]]]
