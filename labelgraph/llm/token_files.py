@@ -40,10 +40,14 @@ def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     rank_of = np.zeros(len(counts), "<u4")
     rank_of[ranked] = np.arange(len(ranked), dtype="<u4")
     ranks = rank_of[ids]
-    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    # No id takes more bytes than the last rank does.
+    most = max(1, -(-(len(ranked) - 1).bit_length() // 8)) if len(ranked) else 1
+    extra = np.zeros(len(ids), np.uint8)
+    for width in range(1, most):
+        extra += ranks >= 1 << 8 * width
     fours = np.concatenate([extra, np.zeros(-len(ids) % 4, np.uint8)]).reshape(-1, 4)
     control = fours[:, 0] | fours[:, 1] << 2 | fours[:, 2] << 4 | fours[:, 3] << 6
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    data = ranks.view(np.uint8).reshape(-1, 4)[:, :most][np.arange(most, dtype=np.uint8) <= extra[:, None]]
     return ranked.tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 

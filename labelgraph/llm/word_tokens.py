@@ -35,7 +35,7 @@ SPACE, WORD_END = "\u0120", "</w>"
 LONG_TEXT = 1 << 21
 
 #: Distinct words remembered by one Python worker; beyond it the memory starts anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -164,6 +164,7 @@ def text_runs(batch: pa.RecordBatch, most: int = 1 << 23) -> Iterator[tuple[pa.R
         run = batch.slice(start, stop - start)
         yield run, pc.fill_null(run["text"], "")
         start = stop
+    pa.default_memory_pool().release_unused()  # workers wait for their next task with little memory
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
