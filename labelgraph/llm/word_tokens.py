@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ SPACE, WORD_END = "\u0120", "</w>"
 LONG_TEXT = 1 << 21
 
 #: Distinct words remembered by one Python worker; beyond it the memory starts anew.
-MAX_WORDS = 500_000
+MAX_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -104,9 +104,11 @@ class WordTokenizer:
         stops = parts.offsets.to_numpy().astype(np.int64)
         coded = parts.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if new := [word for word in words if word not in self.index]:
-            self._learn(new)
-        numbers = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        known = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(known < 0)):
+            self._learn([words[i] for i in new])
+            known[new] = [self.index[words[i]] for i in new]
+        numbers = known[coded.indices.to_numpy()]
         # A text's first word has no space before it, so it gets a number of its own for this call.
         firsts = pc.if_else(whole, texts, parts.values.take(pa.array(stops[:-1])))
         numbers[stops[:-1]] = len(self.ends) - 1 + np.arange(len(texts))
