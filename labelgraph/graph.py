@@ -22,9 +22,6 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
 
-    def with_edges(self, edges: DataFrame) -> "Graph":
-        return Graph(self.vertices, edges)
-
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
     """Distinct vertex ids among the ``src`` and ``dst`` of ``edges``."""

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def initial_labels(vertices: DataFrame) -> DataFrame:
-    """Every vertex labelled with its own id."""
-    return vertices.select("id", F.col("id").alias("label"))
-
-
 def with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     """Label each vertex from ``labels`` where it has a row, else with its id.
 
@@ -32,16 +27,6 @@ def team_labels(vertices: DataFrame, teams: DataFrame) -> DataFrame:
     return with_labels(vertices, smallest_group(teams, "account_id", "team_id"))
 
 
-def group_lists(rows: DataFrame, id_col: str, group_col: str) -> DataFrame:
-    """``(id, memory array<bigint>)``: all of an id's group values, repeats kept.
-
-    Used as a stand-in label memory for the overlapping-community threshold.
-    The list is sorted so the result does not depend on row order.
-    """
-    return rows.groupBy(F.col(id_col).alias("id")).agg(
-        F.sort_array(F.collect_list(group_col)).alias("memory"))
-
-
 def team_cover(vertices: DataFrame, teams: DataFrame) -> DataFrame:
     """``(id, labels)``: the distinct teams of each vertex, sorted; empty when none."""
     lists = teams.groupBy(F.col("account_id").alias("id")).agg(

@@ -37,17 +37,19 @@ def adjacency(edges: DataFrame, direction: str = "either") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mult")))
 
 
-def weighted_adjacency(edges: DataFrame, weight: str = "weight") -> DataFrame:
+def weighted_adjacency(pairs: DataFrame) -> DataFrame:
     """``(id, nbr, mult, w)``: undirected neighbours with summed edge weights.
 
-    Both endpoints of an edge copy see the same weight, and a self-loop adds
-    its weight twice.
+    ``pairs`` holds ``(src, dst, copies, weight)``, the weight being that of
+    one copy. Both endpoints see the same weight, and a self-loop adds its
+    weight twice.
     """
-    out_rows = edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), F.col(weight).alias("w"))
-    in_rows = edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), F.col(weight).alias("w"))
+    total = (F.col("copies") * F.col("weight")).alias("w")
+    out_rows = pairs.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), "copies", total)
+    in_rows = pairs.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "copies", total)
     return (out_rows.unionAll(in_rows)
             .groupBy("id", "nbr")
-            .agg(F.count(F.lit(1)).alias("mult"), F.sum("w").alias("w")))
+            .agg(F.sum("copies").alias("mult"), F.sum("w").alias("w")))
 
 
 def degrees(edges: DataFrame) -> DataFrame:

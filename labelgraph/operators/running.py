@@ -4,78 +4,45 @@ A window ``partitionBy(key).orderBy(x)`` sends each group to a single task,
 so one giant group (a community holding most vertices, a hub's label list)
 becomes one straggler. We compute the same running sum in two levels:
 
-1. cut the range of the ordering column into buckets of about equal row
-   count, at boundaries taken once from approximate quantiles; a row's
-   bucket is a function of its value alone, so a giant group spans many
-   buckets and every re-evaluation puts each row in the same bucket;
-2. per ``(keys, bucket)``, a window gives the running sum inside the bucket
-   (a bucket holds about ``rows / buckets`` rows), and a second window over
-   the per-bucket totals, at most ``buckets`` rows per group, gives the offset
-   contributed by earlier buckets.
-
-The running sum is the bucket offset plus the in-bucket sum. The result is
-exact and does not depend on where the boundaries fall; only the boundary
-values (``buckets - 1`` numbers) reach the driver.
+1. range-partition the rows by group and order, and write them once with
+   their partition number, so a giant group spans many ranges;
+2. per ``(keys, range)``, a window gives the running sum inside the range, and
+   a second window over the per-range totals, at most one row per group and
+   range, gives the offset contributed by earlier ranges.
+
+The running sum is the offset plus the sum inside the range. The result is
+exact and does not depend on where the ranges are cut. The rows are written
+because two evaluations of a range partitioning may cut at different places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank accuracy of the quantiles that place the bucket boundaries.
-QUANTILE_ACCURACY = 10_000
-
-
-def bucket_boundaries(df: DataFrame, column: str, buckets: int) -> list:
-    """Sorted distinct values that cut ``column`` into ``buckets`` ranges."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column), probs, QUANTILE_ACCURACY).alias("q")).first()
-    values = row["q"] if row is not None else None
-    return sorted({v for v in values if v is not None}) if values else []
-
-
-def bucket_of(value: Column, boundaries: list) -> Column:
-    """Number of boundaries strictly below ``value``, as a balanced CASE tree.
-
-    Rows equal to a boundary share its bucket; the tree has depth
-    ``log2(len(boundaries))``, so each row costs a few comparisons.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(boundaries[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    if not boundaries:
-        return F.lit(0)
-    return tree(0, len(boundaries))
+from labelgraph.session import materialize, new_scratch_folder
 
 
 def exclusive_running_sum(df: DataFrame, keys: list[str], order: str | list[str], value: str,
-                          out: str, buckets: int | None = None) -> DataFrame:
+                          out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows of the same ``keys``.
 
     Rows are ordered by ``order`` (a column name or a list of them), which
-    must be unique within ``keys``; the first row of each group gets 0. The
-    buckets are cut on the first ordering column, which must be numeric.
+    must be unique within ``keys``; the first row of each group gets 0.
+    ``ranges`` sets the number of ranges; Spark chooses it by default.
     """
-    spark = df.sparkSession
     order_cols = [order] if isinstance(order, str) else list(order)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    boundaries = bucket_boundaries(df, order_cols[0], n)
-    bucketed = df.withColumn("_bucket", bucket_of(F.col(order_cols[0]), boundaries))
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket",
-        F.coalesce(F.sum("_total").over(earlier_buckets), F.lit(0)).alias("_offset"))
-    earlier_rows = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols).rowsBetween(
+    cut = [*keys, *order_cols]
+    ranged = df.repartitionByRange(ranges, *cut) if ranges else df.repartitionByRange(*cut)
+    rows = materialize(ranged.withColumn("_range", F.spark_partition_id()),
+                       new_scratch_folder(df.sparkSession, "ranges"))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(*keys, "_range").agg(F.sum(value).alias("_total"))
+               .select(*keys, "_range",
+                       F.coalesce(F.sum("_total").over(earlier_ranges), F.lit(0)).alias("_offset")))
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
-    return (local.join(offsets, [*keys, "_bucket"])
+    local = rows.withColumn("_local", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
+    return (local.join(offsets, [*keys, "_range"])
             .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_bucket", "_offset", "_local"))
+            .drop("_range", "_offset", "_local"))

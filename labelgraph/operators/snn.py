@@ -8,6 +8,12 @@ For each pair we expand the neighbours of the endpoint with the smaller
 neighbourhood and look each one up in the other endpoint's adjacency. The work
 is sum(min(|N(u)|, |N(w)|)) over the pairs rather than a product, and a hub is
 expanded only when it meets another hub.
+
+A vertex that is the smaller endpoint of p pairs and has d neighbours yields
+d * p rows. Its neighbours are therefore cut into ``ceil(d * p / target)``
+parts, each of which meets the p pairs in a task of its own. With E edges, p is
+at most 2d and at most 4E / d, so no part yields more than the larger of
+``target`` and sqrt(8E) rows, up to the chance of the hash that cuts it.
 """
 
 from __future__ import annotations
@@ -16,45 +22,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.graph import Graph, endpoint_ids
+from labelgraph.operators.copies import distinct_pairs, repeat_copies
 from labelgraph.operators.neighbors import adjacency, degrees
 from labelgraph.operators.skew import lookup_join
+from labelgraph.session import materialize, new_scratch_folder
+
+#: Rows that one part of a vertex's neighbours may yield.
+EXPANSION_TARGET = 1 << 20
+
+
+def expansion_parts(adj: DataFrame, oriented: DataFrame, target: int = EXPANSION_TARGET) -> DataFrame:
+    """``(small, parts)``: into how many parts each smaller endpoint's neighbours are cut."""
+    neighbours = adj.groupBy(F.col("id").alias("small")).agg(F.count(F.lit(1)).alias("d"))
+    partners = oriented.groupBy("small").agg(F.count(F.lit(1)).alias("p"))
+    wanted = F.ceil(F.col("d").cast("double") * F.col("p") / F.lit(float(target)))
+    return neighbours.join(partners, "small").select("small", F.least("d", wanted).cast("int").alias("parts"))
+
+
+def expand_neighbours(adj: DataFrame, oriented: DataFrame, hot: DataFrame | None = None,
+                      target: int = EXPANSION_TARGET) -> DataFrame:
+    """``(small, part, src, dst, large, x, m_small)``: each pair with every neighbour ``x`` of ``small``."""
+    parts = materialize(expansion_parts(adj, oriented, target),
+                        new_scratch_folder(adj.sparkSession, "expansion-parts"))
+    neighbour_rows = adj.select(F.col("id").alias("small"), F.col("nbr").alias("x"), F.col("mult").alias("m_small"))
+    cut_rows = (lookup_join(neighbour_rows, "small", parts, "small", hot)
+                .withColumn("part", F.pmod(F.xxhash64("x"), F.col("parts")).cast("int")).drop("parts"))
+    pair_rows = (lookup_join(oriented, "small", parts, "small", hot)
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    return cut_rows.join(pair_rows, ["small", "part"])
 
 
-def _pair_weights(pairs: DataFrame, adj: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """``(src, dst, weight)`` for distinct pairs with a non-zero intersection."""
+def _nonzero_weights(pairs: DataFrame, adj: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``(src, dst, weight)`` for distinct pairs with a non-zero intersection.
+
+    The adjacency and the oriented pairs are read several times, so each is
+    written once.
+    """
+    folder = new_scratch_folder(adj.sparkSession, "shared-neighbours")
+    adj = materialize(adj, f"{folder}/adjacency")
     sizes = adj.groupBy("id").agg(F.sum("mult").alias("size"))
     with_src = lookup_join(pairs, "src", sizes.withColumnRenamed("size", "src_size"), "id", hot)
     with_both = lookup_join(with_src, "dst", sizes.withColumnRenamed("size", "dst_size"), "id", hot)
     src_smaller = F.struct("src_size", "src") <= F.struct("dst_size", "dst")
-    oriented = with_both.select(
+    oriented = materialize(with_both.select(
         "src", "dst",
         F.when(src_smaller, F.col("src")).otherwise(F.col("dst")).alias("small"),
-        F.when(src_smaller, F.col("dst")).otherwise(F.col("src")).alias("large"))
-    # The neighbour rows of the smaller endpoint are the big side: a hub that is
-    # the smaller endpoint of some pairs has its rows spread over its salts,
-    # and only its pair rows (few, since its partners are larger) are repeated.
-    small_rows = adj.select(F.col("id").alias("small"), F.col("nbr").alias("x"), F.col("mult").alias("m_small"))
-    expanded = lookup_join(small_rows, "small", oriented, "small", hot)
-    matched = expanded.join(
+        F.when(src_smaller, F.col("dst")).otherwise(F.col("src")).alias("large")), f"{folder}/pairs")
+    matched = expand_neighbours(adj, oriented, hot).join(
         adj.select(F.col("id").alias("large"), F.col("nbr").alias("x"), F.col("mult").alias("m_large")),
         ["large", "x"])
     return (matched.groupBy("src", "dst")
             .agg(F.sum(F.least("m_small", "m_large")).cast("bigint").alias("weight")))
 
 
+def pair_weights(edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(src, dst, copies, weight)``: each distinct pair's shared-neighbour count, 0 included."""
+    pairs = distinct_pairs(edges)
+    weights = _nonzero_weights(pairs.select("src", "dst"), adjacency(edges), hot)
+    return (pairs.join(weights, ["src", "dst"], "left")
+            .select("src", "dst", "copies", F.coalesce("weight", F.lit(0).cast("bigint")).alias("weight")))
+
+
 def snn_weights(edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Edges with ``weight`` set to the shared-neighbour count; every copy kept."""
-    adj = adjacency(edges)
-    pairs = edges.select("src", "dst").distinct()
-    weights = _pair_weights(pairs, adj, hot)
-    return (edges.drop("weight").join(weights, ["src", "dst"], "left")
-            .withColumn("weight", F.coalesce("weight", F.lit(0).cast("bigint"))))
+    """``(src, dst, weight)``: every edge copy with its shared-neighbour count."""
+    return repeat_copies(pair_weights(edges, hot))
 
 
 def snn_prune(graph: Graph, hot: DataFrame | None = None) -> Graph:
     """Drop edges whose endpoints share no neighbour; the vertex set is unchanged."""
-    weighted = snn_weights(graph.edges, hot)
-    return Graph(graph.vertices, weighted.where(F.col("weight") != 0))
+    return Graph(graph.vertices, repeat_copies(pair_weights(graph.edges, hot).where(F.col("weight") != 0)))
 
 
 def kept_vertex_ids(edges: DataFrame, keep: str = "both") -> DataFrame:
@@ -72,24 +108,21 @@ def kept_vertex_ids(edges: DataFrame, keep: str = "both") -> DataFrame:
             .select("id"))
 
 
-def simplify_graph(graph: Graph, keep: str = "both", hot: DataFrame | None = None,
-                   weighted_edges: DataFrame | None = None) -> Graph:
+def simplify_graph(graph: Graph, keep: str = "both", hot: DataFrame | None = None) -> Graph:
     """Shared-neighbour simplification.
 
     Weights every edge, keeps the vertices that pass ``keep`` in the input
     graph, and keeps the non-zero edge copies whose endpoints are both kept.
     Vertices that lose all their edges stay, as isolated vertices.
     """
-    weighted = weighted_edges if weighted_edges is not None else snn_weights(graph.edges, hot)
     kept = kept_vertex_ids(graph.edges, keep)
     vertices = graph.vertices.join(kept, "id", "left_semi")
-    nonzero = weighted.where(F.col("weight") != 0)
-    if keep == "any":
-        return Graph(vertices, nonzero)
-    flag = kept.select("id", F.lit(True).alias("_kept"))
-    src_ok = lookup_join(nonzero, "src", flag, "id", hot).drop("_kept")
-    both_ok = lookup_join(src_ok, "dst", flag, "id", hot).drop("_kept")
-    return Graph(vertices, both_ok.select("src", "dst", "weight"))
+    pairs = pair_weights(graph.edges, hot).where(F.col("weight") != 0)
+    if keep == "both":
+        flag = kept.select("id", F.lit(True).alias("_kept"))
+        pairs = lookup_join(pairs, "src", flag, "id", hot).drop("_kept")
+        pairs = lookup_join(pairs, "dst", flag, "id", hot).drop("_kept")
+    return Graph(vertices, repeat_copies(pairs).select("src", "dst", "weight"))
 
 
 def zero_weight_share(edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -99,9 +132,7 @@ def zero_weight_share(edges: DataFrame, hot: DataFrame | None = None) -> DataFra
     Every distinct pair is weighed once and counts with all its copies; the
     share is null without edges.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    weights = _pair_weights(pairs.select("src", "dst"), adjacency(edges), hot)
-    zero_copies = F.when(F.col("weight").isNull(), F.col("copies")).otherwise(0)
-    return pairs.join(weights, ["src", "dst"], "left").agg(
+    zero_copies = F.when(F.col("weight") == 0, F.col("copies")).otherwise(0)
+    return pair_weights(edges, hot).agg(
         (F.sum(zero_copies) / F.sum("copies")).cast("double").alias("zero_share"),
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("edges"))

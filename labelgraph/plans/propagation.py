@@ -192,11 +192,16 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
 
 def graph_hot_ids(edges: DataFrame, policy: SkewPolicy | None = DEFAULT_POLICY,
                   degree_table: DataFrame | None = None) -> DataFrame | None:
-    """Hub vertices for ``edges`` under ``policy``; ``None`` disables the split."""
+    """Hub vertices for ``edges`` under ``policy``, or ``None`` when there are none.
+
+    The hub set is written once: every salted join of a job reads it.
+    ``policy=None`` disables the split.
+    """
     if policy is None:
         return None
     deg = degree_table if degree_table is not None else degrees(edges)
-    return hot_vertices(deg, policy)
+    hubs = materialize(hot_vertices(deg, policy), new_scratch_folder(edges.sparkSession, "hubs"))
+    return None if hubs.isEmpty() else hubs
 
 
 def _run(graph: Graph, steps: int, schedule: Schedule, directed: bool,

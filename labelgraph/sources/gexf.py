@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.xml import xml_attr
 from labelgraph.graph import Graph
+from labelgraph.operators.copies import repeat_copies
 from labelgraph.operators.running import exclusive_running_sum
 
 # The fixed framing lines of a GEXF 1.3draft document, in document order.
@@ -39,9 +40,8 @@ def gexf_lines(graph: Graph, label_col: str = "name") -> DataFrame:
 
     ``label_col`` names the vertex column used as node label (a name or a
     community label); it is written as text and escaped for XML. Node lines
-    are numbered by a running count over ids; edge lines by the running
-    out-count of earlier sources plus a running count over the targets of the
-    same source, so a source with very many edges is numbered by many tasks.
+    are numbered by a running count over ids, edge lines by one over sources
+    and targets, so a source with very many edges is numbered by many tasks.
     Copies of one edge are expanded after numbering.
     """
     spark = graph.edges.sparkSession
@@ -56,17 +56,11 @@ def gexf_lines(graph: Graph, label_col: str = "name") -> DataFrame:
                  xml_attr(F.coalesce("_label", F.lit(""))), F.lit('" />')).alias("line"))
     vertex_count = graph.vertices.agg(F.count(F.lit(1)).cast("bigint").alias("_v"))
     edges_start = F.lit(len(head) + 2) + F.col("_v")
-    pairs = graph.edges.groupBy("src", "dst", "weight").agg(F.count(F.lit(1)).alias("_copies"))
-    per_src = pairs.groupBy("src").agg(F.sum("_copies").alias("_out"))
-    src_offsets = exclusive_running_sum(per_src, [], "src", "_out", "_src_before")
-    within = exclusive_running_sum(pairs, ["src"], ["dst", "weight"], "_copies", "_pair_before")
-    numbered = (within.join(src_offsets.select("src", "_src_before"), "src")
-                .crossJoin(vertex_count)
-                .select("src", "dst", "weight",
-                        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_k"),
-                        (edges_start + F.col("_src_before") + F.col("_pair_before")).alias("_base")))
+    rows = graph.edges.groupBy("src", "dst", "weight").agg(F.count(F.lit(1)).alias("copies"))
+    placed = exclusive_running_sum(rows, [], ["src", "dst", "weight"], "copies", "_before")
+    numbered = repeat_copies(placed, number="_k").crossJoin(vertex_count)
     edge_lines = numbered.select(
-        (F.col("_base") + F.col("_k")).cast("bigint").alias("seq"),
+        (edges_start + F.col("_before") + F.col("_k")).cast("bigint").alias("seq"),
         F.concat(F.lit('      <edge source="'), F.col("src").cast("string"),
                  F.lit('" target="'), F.col("dst").cast("string"),
                  F.lit('" weight="'), F.col("weight").cast("string"), F.lit('" />')).alias("line"))
