@@ -17,9 +17,10 @@ Plan per block update (all DataFrame operators, no Python per row):
   the hubs' labels, whose size is bounded by the skew policy);
 * votes are summed per ``(id, label)`` and reduced to one label per ``id``
   with partial aggregation before each shuffle;
-* the new label table is written as Parquet under the checkpoint folder and
-  read back, which cuts the lineage and survives executor loss; the previous
-  step's table is deleted once the next one is written.
+* the block's new labels are written as Parquet under the checkpoint folder
+  and read back, which cuts the lineage and survives executor loss; its
+  previous table is deleted once the next one is written. The adjacency is
+  sorted by block, so an update skips the cached batches of other blocks.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ from labelgraph.operators.neighbors import adjacency, degrees, weighted_adjacenc
 from labelgraph.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_vertices
 from labelgraph.operators.votes import tie_hash
 from labelgraph.operators.weights import fixed_point_weights
-from labelgraph.session import (list_children, materialize, new_scratch_folder, path_exists,
-                                remove_own_folder)
+from labelgraph.plans.block_tables import BlockTables
+from labelgraph.session import list_children, materialize, new_scratch_folder, path_exists
 
 ALGORITHMS = ("LPA", "LPA_shuffle", "LPA_pregel", "LPA_spark", "DLPA", "SLPA")
 
@@ -101,7 +102,7 @@ def prepare_adjacency(adj: DataFrame, score: str, schedule: Schedule,
             hot_ids.unpersist()
             hot_ids = None
     if hot_ids is None:
-        cold = base.repartition(n, "nbr").persist(StorageLevel.MEMORY_AND_DISK)
+        cold = base.repartition(n, "nbr").sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK)
         return PreparedAdjacency(cold, None, None, [cold])
     cold, hot_rows = split_hot_rows(base, hot_ids, n)
     return PreparedAdjacency(cold, hot_rows, hot_ids, [cold, hot_rows, hot_ids])
@@ -117,19 +118,19 @@ def split_hot_rows(base: DataFrame, hot_ids: DataFrame, n: int) -> tuple[DataFra
     hot_flag = F.broadcast(hot_ids.select(F.col("id").alias("nbr"), F.lit(True).alias("_hot")))
     flagged = base.join(hot_flag, "nbr", "left").persist(StorageLevel.MEMORY_AND_DISK)
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
-            .repartition(n, "nbr").persist(StorageLevel.MEMORY_AND_DISK))
+            .repartition(n, "nbr").sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
     hot_rows = (flagged.where(F.col("_hot").isNotNull()).drop("_hot")
-                .repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK))
+                .repartition(n, "id").sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
     cold.count()
     hot_rows.count()
     flagged.unpersist()
     return cold, hot_rows
 
 
-def _block_update(prep: PreparedAdjacency, labels: DataFrame, block: int, step: int,
+def _block_update(prep: PreparedAdjacency, labels: BlockTables, block: int, step: int,
                   schedule: Schedule) -> DataFrame:
-    """New ``(id, label, blk)`` table after the vertices of ``block`` update."""
-    nbr_labels = labels.select(F.col("id").alias("nbr"), "label")
+    """New ``(id, label)`` table of the vertices in ``block``."""
+    nbr_labels = labels.all().select(F.col("id").alias("nbr"), "label")
     listeners = prep.cold if schedule.blocks == 1 else prep.cold.where(F.col("blk") == block)
     cand = listeners.join(nbr_labels, "nbr").select("id", "label", "s")
     if prep.hot_rows is not None:
@@ -140,17 +141,12 @@ def _block_update(prep: PreparedAdjacency, labels: DataFrame, block: int, step:
     votes = cand.groupBy("id", "label").agg(F.sum("s").alias("score"))
     tie = tie_hash(step) if schedule.tie == "hashed" else F.lit(0).cast("bigint")
     scored = votes.select("id", "label", "score", tie.alias("tie"))
-    mine = labels if schedule.blocks == 1 else labels.where(F.col("blk") == block)
-    keep_own = mine.select("id", "label", F.lit(-1).cast("bigint").alias("score"),
-                           F.lit(0).cast("bigint").alias("tie"))
+    keep_own = labels.block(block).select("id", "label", F.lit(-1).cast("bigint").alias("score"),
+                                           F.lit(0).cast("bigint").alias("tie"))
     key = F.struct((-F.col("score")).alias("neg_score"), F.col("tie"), F.col("label"))
-    best = (scored.unionByName(keep_own)
+    return (scored.unionByName(keep_own)
             .groupBy("id").agg(F.min(key).alias("_best"))
             .select("id", F.col("_best.label").alias("label")))
-    best = best.select("id", "label", schedule.block_of(F.col("id")).alias("blk"))
-    if schedule.blocks == 1:
-        return best
-    return labels.where(F.col("blk") != block).unionByName(best)
 
 
 def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: int,
@@ -171,20 +167,14 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
     folder = folder or new_scratch_folder(spark, "labels")
     wanted = set(snapshot_steps) | {steps}
     initial = start if start is not None else vertices.select("id", F.col("id").alias("label"))
-    labels = initial.select("id", "label", schedule.block_of(F.col("id")).alias("blk"))
-    previous_path = None
+    labels = BlockTables(initial.select("id", "label"), schedule.blocks, schedule.block_of, folder)
     results: dict[int, DataFrame] = {}
     try:
         for step in range(start_step + 1, steps + 1):
             for block in range(schedule.blocks):
-                path = f"{folder}/step={step:06d}-block={block}"
-                labels = materialize(_block_update(prep, labels, block, step, schedule), path)
-                if previous_path is not None:
-                    remove_own_folder(spark, previous_path)
-                previous_path = path
+                labels.replace(block, step, _block_update(prep, labels, block, step, schedule))
             if step in wanted:
-                results[step] = labels.select("id", "label")
-                previous_path = None
+                results[step] = labels.snapshot()
     finally:
         prep.release()
     return results
