@@ -1,22 +1,20 @@
 """Toxicity of texts, voted on by the most similar labelled examples.
 
-Texts are compared by TF-IDF cosine over character runs, which also catch the
-inflected and compound forms of a word. The runs used are those that set toxic
-examples apart. The nearest examples are found exactly with a block-max
-inverted index: for a block of examples, the largest weight of each term bounds
-every similarity in the block, so most blocks need not be scored.
+Texts are compared by TF-IDF cosine over all their character runs, which also
+match the inflected and compound forms of a word. Runs weigh more the more they
+depend on the label, so that a few telling words outweigh a long text's topic.
+The nearest examples are found exactly, by scoring every example: common runs
+by a matrix product for many texts at once, the others by an inverted index.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,172 +22,208 @@ from labelgraph.session import materialize, new_scratch_folder
 
 #: Characters in a term.
 WIDTH = 5
-#: Examples in a block of the index.
-BLOCK = 64
-#: Weight of all that a text says without a distinctive term.
-REST = 2.0
-#: The summed votes of neighbours that count as much as the share among plain examples.
+#: Factor of the terms' hashes; any large odd number will do.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Texts that are scored at once.
+BATCH = 512
+#: The share of examples from which on a term is common: a matrix row is then cheaper than postings.
+COMMON = 0.05
+#: The summed votes of neighbours that count as much as the share of toxic ones among all examples.
 PRIOR = 0.5
 
 
+def character_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's terms in ascending order, and how often each occurs.
+
+    Terms are the runs of ``WIDTH`` characters in a word and the spaces around it; shorter words are one term.
+    """
+    words = (text or "").lower().split()
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    # With so many spaces between them, no run touches two words.
+    gap = " " * (WIDTH - 2)
+    chars = np.frombuffer(f"{gap}{gap.join(words)}{gap} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    n = len(chars) - WIDTH + 1
+    filled = chars != 32
+    whole = np.where(filled[:n], filled[WIDTH - 2:][:n], filled[1:][:n])
+    hashes = np.zeros(n, np.uint64)
+    for i in range(WIDTH):
+        hashes = (hashes + chars[i:i + n]) * BASE
+    return np.unique(hashes[whole], return_counts=True)
+
+
 @dataclass
-class BlockMaxIndex:
-    """Examples as unit vectors, as postings sorted by term, block and example."""
+class ExampleIndex:
+    """Examples as unit vectors, as postings sorted by term and example."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    idf: np.ndarray
-    pointers: np.ndarray  # where the postings of each term and block begin
+    terms: np.ndarray  # hashes of all terms of the examples, ascending
+    importance: np.ndarray  # of each term
+    pointers: np.ndarray  # where the postings of each term begin
     examples: np.ndarray
     weights: np.ndarray
-    largest: np.ndarray  # of the weights of each term and block
 
     @classmethod
-    def build(cls, rows: list[tuple[int, int, list[int], list[int], int]], idf: np.ndarray) -> BlockMaxIndex:
-        """From ``(id, toxic, terms, counts, chars)`` of examples that have a term."""
-        vectors = [unit_vector(np.array(terms), np.array(counts), chars, idf) for _, _, terms, counts, chars in rows]
-        # Examples that share their heaviest term come together, which tightens the blocks' bounds.
-        order = sorted(range(len(rows)), key=lambda i: (rows[i][2][int(vectors[i].argmax())], rows[i][0]))
-        example = np.repeat(np.arange(len(rows)), [len(rows[i][2]) for i in order])
-        term = np.array([t for i in order for t in rows[i][2]], np.int64)
-        weight = np.concatenate([vectors[i] for i in order] or [np.empty(0)])
-        blocks = -(-len(rows) // BLOCK)
-        cell = term * blocks + example // BLOCK
-        sort = np.argsort(cell, kind="stable")
-        largest = np.zeros(len(idf) * blocks)
-        np.maximum.at(largest, cell, weight)
-        return cls(np.array([rows[i][0] for i in order], np.int64), np.array([rows[i][1] for i in order], float), idf,
-                   np.searchsorted(cell[sort], np.arange(len(idf) * blocks + 1)), example[sort], weight[sort],
-                   largest.reshape(len(idf), blocks))
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, chars: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of the largest positive cosine, with the cosines; equal ones by position."""
-        vector = unit_vector(terms, counts, chars, self.idf)
-        bounds = vector @ self.largest[terms]
-        blocks = self.largest.shape[1]
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1]:
-                break
-            begin = self.pointers[terms * blocks + block]
-            sizes = self.pointers[terms * blocks + block + 1] - begin
-            at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            own = np.bincount(self.examples[at] - block * BLOCK, self.weights[at] * np.repeat(vector, sizes), BLOCK)
-            hits = np.flatnonzero(own)
-            found, scores = np.append(found, hits + block * BLOCK), np.append(scores, own[hits])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-
-def unit_vector(terms: np.ndarray, counts: np.ndarray, chars: int, idf: np.ndarray) -> np.ndarray:
-    """Weights of a text's terms by their density. The rest of the text is one more term, which no other text has."""
-    weights = np.log1p(1000 * counts / chars) * idf[terms]
-    return weights / np.sqrt(weights @ weights + REST ** 2)
-
-
-def distinctive_terms(examples: DataFrame, most: int, least_docs: int = 5) -> list[str]:
-    """The character runs of ``examples(text, toxic)`` whose presence depends most on the label (chi-squared)."""
+    def build(cls, ids: np.ndarray, toxic: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray,
+              importance: np.ndarray) -> ExampleIndex:
+        """``found`` has the numbers of each example's terms, and how often each occurs."""
+        numbers = np.concatenate([own for own, _ in found])
+        weights = np.concatenate([unit_vector(counts, importance[own]).astype(np.float32) for own, counts in found])
+        order = np.argsort(numbers, kind="stable")
+        pointers = np.searchsorted(numbers[order], np.arange(len(terms) + 1, dtype=numbers.dtype))
+        examples = np.repeat(np.arange(len(ids), dtype=np.int32), [len(own) for own, _ in found])
+        return cls(ids, toxic, terms, importance, pointers, examples[order], weights[order])
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The matrix row of each common term, and -1 for the others."""
+        common = np.diff(self.pointers) >= max(1, COMMON * len(self.ids))
+        return np.where(common, np.cumsum(common) - 1, -1)
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """The weights of common terms by term and example."""
+        made = np.zeros((self.rows.max(initial=-1) + 1, len(self.ids)), np.float32)
+        for term in np.flatnonzero(self.rows >= 0):
+            own = slice(self.pointers[term], self.pointers[term + 1])
+            made[self.rows[term], self.examples[own]] = self.weights[own]
+        return made
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the terms that a text shares with any example, and their weights."""
+        hashes, counts = character_runs(text)
+        at = np.searchsorted(self.terms, hashes)
+        known = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == hashes)
+        return at[known], unit_vector(counts[known], self.importance[at[known]])
+
+    def nearest(self, texts: list[str | None], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples of the largest positive cosine, with the cosines; equal ones by position."""
+        # Always the same shape, so that equal texts get equal sums.
+        common = np.zeros((BATCH, len(self.matrix)), np.float32)
+        for start in range(0, len(texts), BATCH):
+            common[:] = 0
+            rare = []
+            for i, text in enumerate(texts[start:start + BATCH]):
+                terms, weights = self.vector(text)
+                row = self.rows[terms]
+                common[i, row[row >= 0]] = weights[row >= 0]
+                rare.append((terms[row < 0], weights[row < 0]))
+            for (terms, weights), cosines in zip(rare, common @ self.matrix, strict=False):
+                begin = self.pointers[terms]
+                sizes = self.pointers[terms + 1] - begin
+                at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                cosines = cosines + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, sizes),
+                                                len(self.ids))
+                least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+                found = np.flatnonzero((cosines >= least) & (cosines > 0))
+                found = found[np.argsort(-cosines[found], kind="stable")[:k]]
+                yield found, cosines[found]
+
+
+def unit_vector(counts: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * importance
+    return weights / max(np.sqrt(weights @ weights), 1e-30)
+
+
+def label_dependence(in_toxic: np.ndarray, in_all: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
+    """The root of chi-squared for terms that so many toxic examples and so many of all hold; 1 if labels are all alike."""
+    if n_toxic in (0, n):
+        return np.ones(len(in_all))
+    spread = in_all * (n - in_all) / n * (n_toxic / n) * (1 - n_toxic / n)
+    # A term that all examples hold tells nothing.
+    return np.abs(in_toxic - in_all * n_toxic / n) / np.sqrt(np.where(spread > 0, spread, np.inf))
+
+
+def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
+    """The index of the documents in ``chosen(doc_id, toxic)``; None if there are none."""
+    spark = docs.sparkSession
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: tuple[Counter, Counter] = Counter(), Counter()
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                text = (text or "").lower()
-                seen[toxic].update({text[i:i + WIDTH] for i in range(len(text) - WIDTH + 1)})
-            for toxic in (0, 1):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(list(seen[toxic]), pa.string()), pa.array([toxic] * len(seen[toxic]), pa.int32()),
-                    pa.array(list(seen[toxic].values()), pa.int64())], ["term", "toxic", "n"])
-
-    totals = dict(examples.groupBy("toxic").count().collect())
-    n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
-    if not n_toxic or not n_clean:
-        return []
-    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)).cast("double")
-    a, b = F.col("in_toxic"), F.col("in_clean")
-    n, c, d = n_toxic + n_clean, F.lit(n_toxic) - a, F.lit(n_clean) - b
-    chi2 = n * (a * d - b * c) ** 2 / ((a + b) * (c + d) * n_toxic * n_clean)
-    lift = (a + 0.5) / n_toxic / ((b + 0.5) / n_clean)
-    terms = (examples.select("text", "toxic").mapInArrow(count, "term string, toxic int, n bigint")
-             .groupBy("term").agg(of(1).alias("in_toxic"), of(0).alias("in_clean"))
-             .where((a + b >= least_docs) & (a + b < n)).withColumn("chi2", chi2)
-             # 40 is far beyond what chance gives among a million terms; long texts hold many terms of a small lift.
-             .where((F.col("chi2") >= 40) & ((lift >= 10) | (lift <= 0.1)))
-             .orderBy(F.desc("chi2"), "term").limit(most))
-    return [row["term"] for row in terms.collect()]
-
-
-def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``(doc_id, terms, counts, chars)`` for every row: which of ``terms`` its whole text holds, and how often."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for number, term in enumerate(terms):
-            automaton.add_word(term, number)
-        automaton.make_automaton()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(Counter(number for _, number in automaton.iter((text or "").lower())).items())
-                     if terms else [] for text in batch["text"].to_pylist()]
+            found = [character_runs(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([[t for t, _ in x] for x in found], pa.list_(pa.int32())),
-                pa.array([[n for _, n in x] for x in found], pa.list_(pa.int32())),
-                pc.fill_null(pc.utf8_length(batch["text"]), 0).cast(pa.int64())],
-                ["doc_id", "terms", "counts", "chars"])
+                batch["doc_id"], batch["toxic"], pa.array([terms.tobytes() for terms, _ in found], pa.binary()),
+                pa.array([counts.astype(np.int32).tobytes() for _, counts in found], pa.binary())],
+                ["doc_id", "toxic", "terms", "counts"])
+
+    rows = (docs.join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+            .mapInArrow(read, "doc_id bigint, toxic int, terms binary, counts binary").collect())
+    if not rows:
+        return None
+    rows.sort(key=lambda row: row["doc_id"])
+    ids, toxic = np.array([row["doc_id"] for row in rows], np.int64), np.array([row["toxic"] for row in rows], float)
+    terms = np.unique(np.frombuffer(b"".join(row["terms"] for row in rows), np.uint64))
+    found = [(np.searchsorted(terms, np.frombuffer(row["terms"], np.uint64)).astype(np.int32),
+              np.frombuffer(row["counts"], np.int32)) for row in rows]
+    del rows  # The terms' hashes take more memory than all the rest.
+    in_toxic, in_all = np.zeros(len(terms)), np.zeros(len(terms))
+    for (own, _), label in zip(found, toxic, strict=True):
+        in_all[own] += 1
+        in_toxic[own] += label
+    known = spark.sparkContext.broadcast(terms)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id bigint, terms array<int>, counts array<int>, chars bigint")
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 2_000,
-                   neighbours: int = 15) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_docs, holding = 0, np.zeros(len(known.value), np.int64)
+        for batch in batches:
+            n_docs += len(batch)
+            for text in batch["text"].to_pylist() if len(holding) else []:
+                hashes, _ = character_runs(text)
+                at = np.minimum(np.searchsorted(known.value, hashes), len(holding) - 1)
+                holding[at[known.value[at] == hashes]] += 1
+        held = np.flatnonzero(holding)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1), pa.int64()),
+                                          pa.array(np.append(holding[held], n_docs), pa.int64())], ["term", "n"])
+
+    totals = (docs.select("text").mapInArrow(count, "term bigint, n bigint")
+              .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    holding = np.zeros(len(terms) + 1)  # the last one is the number of documents
+    holding[totals["term"].to_numpy()] = totals["n"].to_numpy()
+    idf = 1 + np.log((1 + holding[-1]) / (1 + holding[:-1]))
+    importance = idf * label_dependence(in_toxic, in_all, int(toxic.sum()), len(ids))
+    return ExampleIndex.build(ids, toxic, found, terms, importance)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
     """``(doc_id, score, evidence)`` for every row of ``docs(doc_id, text)``.
 
     ``labels(doc_id, toxic)`` marks some of the documents; rows with a null are
     ignored. ``max_examples`` of them, chosen by a hash of their id, serve as
-    examples. Term weights come from all documents.
+    examples, each with all its terms. Inverse document frequencies come from
+    all documents.
 
     ``score`` is the estimated probability that the text is toxic: the share of
-    toxic ones among the nearest examples, each weighted by its squared cosine, mixed
-    with the share among examples without any distinctive term, which alone
-    decides for null, empty and unsuspicious texts. It is 0 without examples.
-    ``evidence`` lists the ``(doc_id, cosine)`` of the nearest examples. Repeated
-    rows are scored alike.
+    toxic ones among the nearest examples, each weighted by its cosine, mixed with
+    the share among all examples. It is 0 for null and blank texts, which say
+    nothing, and without examples. ``evidence`` lists the ``(doc_id, cosine)`` of
+    the nearest examples. Repeated rows are scored alike.
     """
     spark = docs.sparkSession
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     chosen = F.broadcast(materialize(chosen, new_scratch_folder(spark, "examples")))
-    terms = distinctive_terms(docs.join(chosen, "doc_id").select("text", "toxic"), max_terms)
-    found = materialize(term_counts(docs, terms), new_scratch_folder(spark, "toxic-terms"))
-
-    n_docs = found.count()
-    holding = dict(found.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    idf = 1 + np.log((1 + n_docs) / (1 + np.array([holding.get(t, 0) for t in range(len(terms))], float)))
-    examples = [tuple(row) for row in found.join(chosen, "doc_id").dropDuplicates(["doc_id"])
-                .select("doc_id", "toxic", "terms", "counts", "chars").collect()]
-    plain = [toxic for _, toxic, own, _, _ in examples if not own]
-    base = (sum(plain) + 0.5) / (len(plain) + 1) if examples else 0.0
-    index = spark.sparkContext.broadcast(BlockMaxIndex.build([x for x in examples if x[2]], idf))
+    index = spark.sparkContext.broadcast(read_examples(docs.select("doc_id", "text"), chosen))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
         for batch in batches:
-            scores, evidence = [], []
-            for own, counts, chars in zip(batch["terms"], batch["counts"], batch["chars"].to_pylist(), strict=True):
-                near, cosines = (known.nearest(np.array(own.values), np.array(counts.values), chars, neighbours)
-                                 if len(own) and len(known.ids) else (np.empty(0, int), np.empty(0)))
-                votes = cosines ** 2
-                scores.append((float(known.toxic[near] @ votes) + base * PRIOR) / (float(votes.sum()) + PRIOR))
-                evidence.append([{"doc_id": i, "cosine": c} for i, c in
-                                 zip(known.ids[near].tolist(), cosines.tolist(), strict=True)])
+            texts = batch["text"].to_pylist()
+            scores, evidence = [0.0] * len(texts), [[] for _ in texts]
+            # Without terms there is nothing to compare.
+            spoken = [i for i, text in enumerate(texts) if text and text.strip()] if known and len(known.terms) else []
+            for i, (near, cosines) in zip(spoken, known.nearest([texts[i] for i in spoken], neighbours) if spoken else [],
+                                          strict=True):
+                scores[i] = (known.toxic[near] @ cosines + known.toxic.mean() * PRIOR) / (cosines.sum() + PRIOR)
+                evidence[i] = [{"doc_id": j, "cosine": c} for j, c in
+                               zip(known.ids[near].tolist(), cosines.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(scores, pa.float64()),
                 pa.array(evidence, pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())])))],
                 ["doc_id", "score", "evidence"])
 
-    return found.mapInArrow(vote, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
+    return docs.select("doc_id", "text").mapInArrow(
+        vote, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -193,6 +193,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_words_that_few_examples_share_are_found(spark):
+    # Made-up insults, each in about one of 25 examples.
+    insults = ["grumblax", "snivorek", "vilodrun", "pestokim", "mudwaffi", "clotarby"]
+    rng = random.Random(5)
+    made = [(i, " ".join(rng.choices(WORDS, k=30) + [insults[i // 4 % 6]] * (i % 4 == 0))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    found = score_toxicity(spark.createDataFrame(made, "doc_id bigint, text string"), labels).collect()
+    assert {r["doc_id"] for r in found if r["score"] >= 0.7} == set(range(0, 400, 4))
+    assert all(r["evidence"] for r in found)
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     write_token_files(none, f"{scratch}/none", TOKENIZER, 2)
