@@ -204,6 +204,17 @@ def test_toxic_words_that_few_examples_share_are_found(spark):
     assert all(r["evidence"] for r in found)
 
 
+def test_a_large_toxic_vocabulary_counts_whole(spark):
+    # Made-up insults: 300 that always come together, and a rarer one.
+    rng = random.Random(6)
+    common = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(300))
+    made = [(i, " ".join(rng.choices(WORDS, k=30)) + (f" {common}" if i % 8 == 0 else " grumblax" if i % 8 == 4 else ""))
+            for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(320)], "doc_id bigint, toxic int")
+    found = score_toxicity(spark.createDataFrame(made, "doc_id bigint, text string"), labels).collect()
+    assert {r["doc_id"] for r in found if r["score"] >= 0.7} == set(range(0, 400, 4))
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     write_token_files(none, f"{scratch}/none", TOKENIZER, 2)
