@@ -5,7 +5,8 @@ runs of five words are joined; runs of hits on one diagonal are common
 passages. The longest passage is marked in both texts, then the longest one
 that overlaps no mark, and so on. The share of an item's words that end up
 marked is its coverage. The order of the passages plays no part, so an item
-whose sentences were moved around is found as well.
+whose sentences were moved around is found as well. An item of fewer than five
+words is one run of all its words.
 """
 
 from __future__ import annotations
@@ -23,35 +24,47 @@ from xxhash import xxh3_64_intdigest
 from labelgraph.llm.hash_filter import HashFilter, bitmap_of
 from labelgraph.session import materialize, new_scratch_folder
 
-WORD = re.compile(r"[^\W_]+")
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff" \
+           "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+#: Each of these letters counts as a word.
+WORD = re.compile(rf"(?![\W_])[{UNSPACED}]|[^\W_{UNSPACED}]+")
 #: Factor of the rolling hash; any large odd number will do.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 HITS = "id bigint, version bigint, n_words int, position int, hash bigint"
 
 
-def run_hashes(text: str, width: int) -> tuple[int, np.ndarray]:
-    """The number of words, and the Karp-Rabin hash of every run of ``width`` words."""
+def word_hashes(text: str) -> np.ndarray:
     words = WORD.findall(text.lower())
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The Karp-Rabin hash of every run of ``width`` words."""
     rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for i in range(width):
-        rolled = rolled * BASE + hashes[i:i + len(rolled)]
-    return len(words), rolled.view(np.int64)
+        rolled = rolled * BASE + words[i:i + len(rolled)]
+    return rolled.view(np.int64)
 
 
-def _runs(texts: DataFrame, width: int, bits: bytes | None) -> DataFrame:
-    """A row for every run of words of ``texts(id, version, text)`` that passes the filter."""
+def _runs(texts: DataFrame, widths: list[int], bits: bytes | None) -> DataFrame:
+    """A row for every run of words of ``texts(id, version, text)`` that passes the filter.
+
+    Without a filter, a text that is shorter than a run is one run.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bits is None else HashFilter(bits)
         for batch in batches:
             found = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                n_words, hashes = run_hashes(text or "", width)
-                at = np.arange(len(hashes)) if known is None else np.flatnonzero(known.passes(hashes))
-                if len(at):
-                    found.append((np.full(len(at), row), np.full(len(at), n_words), at, hashes[at]))
+                words = word_hashes(text or "")
+                for width in widths if len(words) else []:
+                    hashes = run_hashes(words, min(width, len(words)) if known is None else width)
+                    at = np.arange(len(hashes)) if known is None else np.flatnonzero(known.passes(hashes))
+                    if len(at):
+                        found.append((np.full(len(at), row), np.full(len(at), len(words)), at, hashes[at]))
             if found:
                 rows, n_words, at, hashes = map(np.concatenate, zip(*found, strict=True))
                 taken = pa.array(rows)
@@ -101,16 +114,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, wid
     ``doc_id``, ``version`` (a hash of the text, for rows with the same id),
     ``item_id``, ``coverage`` (share of the item's words that are tiled),
     ``longest`` (words of the longest passage) and ``passages``, for pairs with
-    at least ``coverage``. Items of fewer than ``width`` words are never found.
-    Null and empty texts hold nothing. Repeated rows give one pair.
+    at least ``coverage``. Items of fewer than ``width`` words are found where all
+    their words follow one another. Null and empty texts hold nothing. Repeated
+    rows give one pair.
     """
     spark = docs.sparkSession
     version = F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")
-    items = materialize(_runs(benchmark.select(F.col("item_id").alias("id"), version, "text"), width, None).distinct(),
+    items = materialize(_runs(benchmark.select(F.col("item_id").alias("id"), version, "text"), [width], None).distinct(),
                         new_scratch_folder(spark, "benchmark-runs"))
     items = items.select(F.col("id").alias("item_id"), F.col("version").alias("item_version"), "n_words",
                          F.col("position").alias("item_at"), "hash")
-    hits = (_runs(docs.select(F.col("doc_id").alias("id"), version, "text"), width, bitmap_of(items, F.col("hash")))
+    short = [row["n_words"] for row in items.where(F.col("n_words") < width).select("n_words").distinct().collect()]
+    hits = (_runs(docs.select(F.col("doc_id").alias("id"), version, "text"), [width, *short],
+                  bitmap_of(items, F.col("hash")))
             .select(F.col("id").alias("doc_id"), "version", F.col("position").alias("doc_at"), "hash"))
     pairs = (hits.join(items, "hash").groupBy("doc_id", "version", "item_id", "item_version", "n_words")
              .agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits"))
@@ -121,8 +137,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, wid
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tiled = [tile(np.array(d), np.array(i), width) for d, i in
-                     zip(batch["doc_at"].to_pylist(), batch["item_at"].to_pylist(), strict=True)]
+            tiled = [tile(np.array(d), np.array(i), min(width, n)) for d, i, n in
+                     zip(batch["doc_at"].to_pylist(), batch["item_at"].to_pylist(), batch["n_words"].to_pylist(),
+                         strict=True)]
             covered = np.array([sum(t[0] for t in tiles) for tiles in tiled], float)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["version"], batch["item_id"],

@@ -180,6 +180,15 @@ def test_reordered_benchmark_passages_are_found(spark, docs):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["longest"], r["passages"]) for r in found] == [(300, 1, 1.0, 12, 2)]
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Name three rivers."), (2, "水は何度で沸騰しますか。"), (3, "Rivers")],
+                                      "item_id bigint, text string")
+    rows = [(1, "First: name THREE rivers, then"), (2, "三つの川の name"), (3, "問題、水は何度で沸騰しますか。答え"), (4, "rivers three name")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["coverage"], r["longest"], r["passages"]) for r in found) == [
+        (1, 1, 1.0, 3, 1), (1, 3, 1.0, 1, 1), (3, 2, 1.0, 11, 1), (4, 3, 1.0, 1, 1)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     made = [(i, " ".join(rng.choices(WORDS, k=30) + ["you", rng.choice(["dreadfully", "dreadfulness"])] * (i % 4 == 0)))
