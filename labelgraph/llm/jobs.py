@@ -1,7 +1,8 @@
 """Ready-made corpus jobs: functions of a session and a folder with the tables.
 
-The folder holds ``documents(doc_id, text)``, ``labels(doc_id, toxic)`` and
-``benchmark(item_id, text)`` as Parquet. Tokenizer files are looked up in the
+The folder holds ``documents(doc_id, text, lang, source, n_chars)``,
+``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)`` and
+``pages(page_id, url, html)`` as Parquet. Tokenizer files are looked up in the
 folder named by the environment variable TOKENIZER_DIR.
 """
 
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from labelgraph.llm.decontamination import find_leaks
 from labelgraph.llm.digest_index import DigestIndex, deduplicate_exact
+from labelgraph.llm.filter_audit import audit_filters
 from labelgraph.llm.line_dedup import drop_repeated_lines
+from labelgraph.llm.merkle import folded_root, merkle_manifest, row_digest
 from labelgraph.llm.near_duplicates import near_duplicates
 from labelgraph.llm.packing import pack_documents
+from labelgraph.llm.page_text import main_text
 from labelgraph.llm.token_counts import token_counts
 from labelgraph.llm.token_files import read_token_files, write_token_files
 from labelgraph.llm.toxicity import score_toxicity
@@ -94,3 +98,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, and how much of them."""
     leaks = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return leaks.select("doc_id", "item_id", "coverage", "longest", "passages")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and how many blocks its site's template took up."""
+    texts = main_text(table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the manifest of all documents, then check each against it after ``n_chars`` of one in seven was changed."""
+    docs = table(spark, folder, "documents")
+    digest = lambda n_chars: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    is_changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    # A null id has no checksum, and its row isn't changed.
+    docs = docs.withColumn("found", F.when(is_changed, digest(F.col("n_chars") + 1)))
+    manifest = merkle_manifest(docs, F.col("lang"), "doc_id", digest(F.col("n_chars")), carry=("found",))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(F.transform("proof", lambda step: F.substr(step, F.lit(2))), ""), 256).alias("proof_sha256"),
+        folded_root(F.coalesce("found", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
