@@ -9,6 +9,7 @@ footer or advert goes too, which covers hosts with few pages.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +23,15 @@ from labelgraph.llm.url_filter import host_and_path
 from labelgraph.session import materialize, new_scratch_folder
 
 PAGES = pa.schema([
-    ("page", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()),
-    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))),
+    ("page", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("blocks", pa.binary()),
     ("spans", pa.list_(pa.struct([("element", pa.int64()), ("parent", pa.int64()), ("first", pa.int32()),
                                   ("last", pa.int32())])))])
-PAGES_DDL = ("page bigint, page_id bigint, url string, blocks array<struct<text: string, main: boolean>>, "
+PAGES_DDL = ("page bigint, page_id bigint, url string, blocks binary, "
              "spans array<struct<element: bigint, parent: bigint, first: int, last: int>>")
 
+#: Stands before the text of a main block; other blocks are stored as empty lines.
+MAIN = "+"
+
 
 def signed(value: int) -> int:
     """An unsigned 64-bit hash as a bigint."""
@@ -37,20 +40,38 @@ def signed(value: int) -> int:
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the pages in ``(page, page_id, url, host, html)`` apart. A page's main blocks are those in its articles,
-    or without any in its main part, or else in all of it."""
+    or without any in its main part, or else in all of it. ``blocks`` has one line for each block, compressed."""
     for batch in batches:
         for row in range(len(batch)):
             page = batch.slice(row, 1).to_pylist()[0]
-            # Surrogates can't be written as UTF-8.
             read = PageReader(page["html"] or "", xxhash.xxh3_64_intdigest(page["host"]))
             scope = max(read.scopes, default=0)
-            page["blocks"] = [{"text": text.encode("utf-8", "replace").decode(), "main": own == scope >= 0}
-                              for text, own in zip(read.texts, read.scopes, strict=True)]
+            lines = "\n".join(MAIN + text if own == scope >= 0 else "" for text, own in zip(read.texts, read.scopes, strict=True))
+            # Surrogates can't be written as UTF-8.
+            page["blocks"] = zlib.compress(lines.encode("utf-8", "replace"), 1)
             page["spans"] = [{"element": signed(element), "parent": signed(parent), "first": first, "last": last}
                              for element, parent, first, last in read.spans]
             yield pa.RecordBatch.from_pylist([page], PAGES)
 
 
+def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each page's main blocks that none of its ``cuts`` covers."""
+    for batch in batches:
+        texts, removed = [], []
+        for blocks, cuts in zip(batch["blocks"], batch["cuts"].to_pylist(), strict=True):
+            lines = zlib.decompress(blocks.as_buffer()).decode().split("\n")
+            n_removed = end = 0
+            for cut in sorted(cuts or [], key=lambda cut: cut["first"]):
+                start = max(end, cut["first"])
+                end = max(end, cut["last"] + 1)
+                lines[start:end] = [""] * (end - start)
+                n_removed += end - start
+            texts.append("\n\n".join(line[len(MAIN):] for line in lines if line))
+            removed.append(n_removed)
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
+                                          pa.array(removed, pa.int64())], ["page_id", "url", "text", "n_template"])
+
+
 def template_elements(spans: DataFrame, least_places: int) -> DataFrame:
     """``(element, n)``: elements found within at least ``least_places`` different ones, and their number of rows."""
     places = spans.groupBy("element", "parent").agg(F.count("*").alias("n"))
@@ -83,8 +104,5 @@ def main_text(pages: DataFrame, least_places: int = 10) -> DataFrame:
     cuts = (attach(spans.drop("parent"), template, "element", "n")
             .groupBy("page").agg(F.collect_list(F.struct("first", "last")).alias("cuts")))
 
-    in_template = lambda i: F.exists(F.coalesce("cuts", F.array()), lambda cut: i.between(cut["first"], cut["last"]))
-    kept = F.filter("blocks", lambda block, i: block["main"] & ~in_template(i))
-    return read.drop("spans").join(cuts, "page", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda block: block["text"]), "\n\n").alias("text"),
-        F.size(F.filter("blocks", lambda block, i: in_template(i))).cast("long").alias("n_template"))
+    return (read.drop("spans").join(cuts, "page", "left").select("page_id", "url", "blocks", "cuts")
+            .mapInArrow(join_blocks, "page_id bigint, url string, text string, n_template bigint"))
