@@ -28,6 +28,12 @@ def endpoint_ids(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def graph_fingerprint(edges: DataFrame) -> str:
+    """A text that differs between graphs with different edges, whatever the order of their rows."""
+    total = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    return ":".join(map(str, edges.agg(F.count("*"), total).first()))
+
+
 def unit_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Edge table with weight 1 per row; every row stays, repeats included."""
     return pairs.select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.graph import Graph
+from labelgraph.graph import Graph, graph_fingerprint
 from labelgraph.operators.labels import smallest_group
 from labelgraph.plans import metrics
 from labelgraph.plans import propagation as prop
@@ -63,9 +63,13 @@ def pregel_snapshots(spark: SparkSession, folder: str, steps: int = 5) -> DataFr
 def pregel_resumable(spark: SparkSession, folder: str, steps: int = 10,
                      saved_labels: str | None = None) -> DataFrame:
     """Synchronous propagation saving labels after every step; started again
-    with the same ``saved_labels`` folder it continues from the last saved step."""
-    state = saved_labels or state_folder(spark, "pregel-state")
-    return prop.lpa_pregel_resumable(_graph(spark, folder), steps, state)
+    with the same ``saved_labels`` folder it continues from the last saved step.
+    Labels are kept apart by the graph they belong to, so a changed graph starts anew."""
+    graph = _graph(spark, folder)
+    fingerprint = graph_fingerprint(graph.edges)
+    state = (f"{saved_labels}/graph-{fingerprint.replace(':', '-')}" if saved_labels
+             else state_folder(spark, "pregel-state", fingerprint))
+    return prop.lpa_pregel_resumable(graph, steps, state)
 
 
 def pregel_simplified_labels(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:

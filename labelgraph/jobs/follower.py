@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.graph import Graph, build_graph
+from labelgraph.graph import Graph, build_graph, smallest_names, unit_edges
 from labelgraph.operators.neighbors import degrees, neighbor_ids
 from labelgraph.operators.snn import simplify_graph, snn_prune, snn_weights, zero_weight_share
 from labelgraph.operators.weights import directed_edge_weights
 from labelgraph.plans.propagation import graph_hot_ids
-from labelgraph.session import new_scratch_folder
+from labelgraph.session import materialize, new_scratch_folder
 from labelgraph.sources.csv_exports import parse_edge_lines, parse_vertex_lines
 from labelgraph.sources.gexf import export_gexf
 from labelgraph.sources.tables import follow_pairs, follower_graph, table, vertex_names
@@ -122,12 +122,14 @@ def graph_from_exports(spark: SparkSession, folder: str, edge_folder: str | None
     scratch folder by default). Names come from the vertex lines: the
     smallest non-null parsed name per id, else ``"Default"``.
     """
-    edges = parse_edge_lines(table(spark, folder, "edge_lines"))
-    names = (parse_vertex_lines(table(spark, folder, "vertex_lines"))
-             .groupBy("id").agg(F.min("name").alias("name")))
-    graph = build_graph(edges, names)
-    graph.edges.write.mode("overwrite").parquet(edge_folder or new_scratch_folder(spark, "export-edges"))
-    return graph.vertices
+    return exported_graph(spark, folder, edge_folder).vertices
+
+
+def exported_graph(spark: SparkSession, folder: str, edge_folder: str | None = None) -> Graph:
+    """The graph of exported vertex and edge lines; the lines are parsed once and the edges written."""
+    edges = unit_edges(parse_edge_lines(table(spark, folder, "edge_lines"), quoted=True))
+    edges = materialize(edges, edge_folder or new_scratch_folder(spark, "export-edges"))
+    return build_graph(edges, smallest_names(parse_vertex_lines(table(spark, folder, "vertex_lines"))))
 
 
 def gexf_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

@@ -127,10 +127,15 @@ def split_hot_rows(base: DataFrame, hot_ids: DataFrame, n: int) -> tuple[DataFra
     return cold, hot_rows
 
 
-def _block_update(prep: PreparedAdjacency, labels: BlockTables, block: int, step: int,
-                  schedule: Schedule) -> DataFrame:
-    """New ``(id, label)`` table of the vertices in ``block``."""
-    nbr_labels = labels.all().select(F.col("id").alias("nbr"), "label")
+def updated_labels(prep: PreparedAdjacency, spoken: DataFrame, own: DataFrame, step: int, schedule: Schedule,
+                   block: int = 0, given: DataFrame | None = None, carried: dict[str, str] | None = None) -> DataFrame:
+    """New ``(id, label)`` table of the vertices in ``block``.
+
+    ``spoken`` holds the labels that neighbours vote with and ``own`` those of
+    the block. ``given`` adds votes ``(id, label, s)`` that were counted before.
+    ``carried`` keeps columns of ``own`` under new names, by new name.
+    """
+    nbr_labels = spoken.select(F.col("id").alias("nbr"), "label")
     listeners = prep.cold if schedule.blocks == 1 else prep.cold.where(F.col("blk") == block)
     cand = listeners.join(nbr_labels, "nbr").select("id", "label", "s")
     if prep.hot_rows is not None:
@@ -138,15 +143,18 @@ def _block_update(prep: PreparedAdjacency, labels: BlockTables, block: int, step
         hot_labels = F.broadcast(nbr_labels.join(
             prep.hot_ids.select(F.col("id").alias("nbr")), "nbr", "left_semi"))
         cand = cand.unionByName(hot_listeners.join(hot_labels, "nbr").select("id", "label", "s"))
+    if given is not None:
+        cand = cand.unionByName(given)
     votes = cand.groupBy("id", "label").agg(F.sum("s").alias("score"))
     tie = tie_hash(step) if schedule.tie == "hashed" else F.lit(0).cast("bigint")
     scored = votes.select("id", "label", "score", tie.alias("tie"))
-    keep_own = labels.block(block).select("id", "label", F.lit(-1).cast("bigint").alias("score"),
-                                           F.lit(0).cast("bigint").alias("tie"))
+    carried = carried or {}
+    keep_own = own.select("id", "label", F.lit(-1).cast("bigint").alias("score"), F.lit(0).cast("bigint").alias("tie"),
+                          *[F.col(old).alias(new) for new, old in carried.items()])
     key = F.struct((-F.col("score")).alias("neg_score"), F.col("tie"), F.col("label"))
-    return (scored.unionByName(keep_own)
-            .groupBy("id").agg(F.min(key).alias("_best"))
-            .select("id", F.col("_best.label").alias("label")))
+    return (scored.unionByName(keep_own, allowMissingColumns=True)
+            .groupBy("id").agg(F.min(key).alias("_best"), *[F.max(new).alias(new) for new in carried])
+            .select("id", F.col("_best.label").alias("label"), *carried))
 
 
 def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: int,
@@ -172,7 +180,7 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
     try:
         for step in range(start_step + 1, steps + 1):
             for block in range(schedule.blocks):
-                labels.replace(block, step, _block_update(prep, labels, block, step, schedule))
+                labels.replace(block, step, updated_labels(prep, labels.all(), labels.block(block), step, schedule, block))
             if step in wanted:
                 results[step] = labels.snapshot()
     finally:

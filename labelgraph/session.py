@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,14 +44,17 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/labelgraph-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def state_folder(spark: SparkSession, purpose: str) -> str:
+def state_folder(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder in which a job keeps what a restart continues from.
 
-    It lies in the folder named by the session setting ``labelgraph.state.dir``.
-    Without that setting the folder is new, and the job starts from the beginning.
+    It lies in the folder named by the session setting ``labelgraph.state.dir``,
+    with one folder for each ``source`` that the job has read. Without that
+    setting the folder is new, and the job starts from the beginning.
     """
     root = spark.conf.get("labelgraph.state.dir", None)
-    return f"{root.rstrip('/')}/{purpose}" if root else new_scratch_folder(spark, purpose)
+    if not root:
+        return new_scratch_folder(spark, purpose)
+    return f"{root.rstrip('/')}/{purpose}-{sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _fs_and_path(spark: SparkSession, path: str):

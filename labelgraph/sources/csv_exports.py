@@ -53,12 +53,22 @@ def edge_line_fields(lines: DataFrame) -> DataFrame:
         stripped(F.get(parts, 1)).alias("dst_text"))
 
 
-def parse_edge_lines(lines: DataFrame, keep_location: bool = False) -> DataFrame:
+def quoted_edge_line_fields(lines: DataFrame) -> DataFrame:
+    """``(file, line_no, src_text, dst_text)`` from data lines that follow CSV quoting."""
+    parsed = _data_lines(lines).select("file", "line_no", F.from_csv(
+        F.col("line"), "src string, dst string",
+        _CSV_OPTIONS | {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}).alias("r"))
+    return parsed.select("file", "line_no", stripped(F.col("r.src")).alias("src_text"),
+                         stripped(F.col("r.dst")).alias("dst_text"))
+
+
+def parse_edge_lines(lines: DataFrame, keep_location: bool = False, quoted: bool = False) -> DataFrame:
     """``(src, dst)`` per data line; repeats and self-loops stay.
 
     With ``keep_location`` the ``file`` and ``line_no`` columns are kept too.
+    Lines are split at commas, or by the rules of CSV quoting if ``quoted``.
     """
-    fields = edge_line_fields(lines)
+    fields = quoted_edge_line_fields(lines) if quoted else edge_line_fields(lines)
     where = _location()
     cols = ["file", "line_no"] if keep_location else []
     return fields.select(*cols,

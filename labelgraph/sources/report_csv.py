@@ -2,7 +2,7 @@
 
 Fields, in order: algorithm, steps, simplified, separability max/min/mean/
 median, density max/min/mean/median, modularity, communities, r. Booleans are
-``true``/``false``; doubles are plain decimal text; ``X`` marks a field that
+``true``/``false``; doubles are decimal text, very small ones with an exponent; ``X`` marks a field that
 does not apply (metrics of an overlapping run, r of a disjoint one) and an
 empty field one that was not requested. Appending adds new part files and
 never rewrites lines already in the folder.

@@ -29,12 +29,12 @@ from labelgraph.sources.csv_exports import split_edge_lines
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` appearing in ``folder``: single Parquet
-    files whose names begin with ``name``, or folders of part files."""
+    """Stream the files of table ``name`` appearing in ``folder``: ``name.parquet`` or
+    ``name-*.parquet``, each a single file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def degree_deltas(follows: DataFrame) -> DataFrame:
