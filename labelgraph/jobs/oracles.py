@@ -404,6 +404,88 @@ SELECT sz.label, sz.size, coalesce(top.known, 0) AS known, top.grp AS top_team,
 FROM sz LEFT JOIN top ON top.label = sz.label AND top.rn = 1"""
 
 
+# --- communities compared ------------------------------------------------------
+
+
+def _labels_sql(*propagation: str, edges: str = FOLLOWER_EDGES, weighted: bool = False) -> str:
+    """A subquery with the ``(id, label)`` result of propagation over ``edges``."""
+    base = [edges, NEIGHBOUR_ENTRIES, GRAPH_VERTICES, *([DIRECTED_WEIGHTS] if weighted else [])]
+    return f"({with_ctes(*base, *propagation)} SELECT id, label FROM lab)"
+
+
+_DIRECTED = propagation_ctes(5, 2, "id", "hashed", weighted=True)
+
+COMMUNITY_CHANGES_SQL = f"""
+WITH cur AS MATERIALIZED {_labels_sql(*_DIRECTED, weighted=True)},
+old AS MATERIALIZED {_labels_sql(*_DIRECTED, weighted=True, edges="""e AS (
+  SELECT src, dst FROM follows WHERE followed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')""")},
+best AS (SELECT cur.label, old.label AS previous_label, count(*) AS shared,
+                row_number() OVER (PARTITION BY cur.label ORDER BY count(*) DESC, old.label) AS rn
+         FROM cur JOIN old ON old.id = cur.id GROUP BY cur.label, old.label)
+SELECT s.label, s.size, b.previous_label,
+       coalesce((SELECT count(*) FROM old WHERE old.label = b.previous_label), 0) AS previous_size,
+       coalesce(b.shared, 0) AS shared
+FROM (SELECT label, count(*) AS size FROM cur GROUP BY label) s
+LEFT JOIN best b ON b.label = s.label AND b.rn = 1"""
+
+COMMUNITY_MAP_SQL = f"""
+WITH lab AS MATERIALIZED {_labels_sql(*_DIRECTED, weighted=True)},
+fans AS (SELECT b.id, count(DISTINCT a.id) AS followers
+         FROM follows f JOIN lab a ON a.id = f.src JOIN lab b ON b.id = f.dst
+         WHERE a.label = b.label AND a.id <> b.id GROUP BY b.id),
+ranked AS (SELECT lab.label, lab.id AS leader, coalesce(fans.followers, 0) AS followers,
+                  count(*) OVER (PARTITION BY lab.label) AS size,
+                  row_number() OVER (PARTITION BY lab.label ORDER BY coalesce(fans.followers, 0) DESC, lab.id) AS rn
+           FROM lab LEFT JOIN fans ON fans.id = lab.id)
+SELECT label, size, leader,
+       coalesce((SELECT min(name) FROM accounts WHERE account_id = leader), 'Default') AS leader_name, followers
+FROM ranked WHERE rn = 1"""
+
+TEAM_INFORMATION_SQL = """
+WITH team AS (SELECT account_id AS id, min(team_id) AS t FROM teams GROUP BY account_id),
+both_ AS MATERIALIZED (
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS algorithm, l.label, t.t FROM {labels} l JOIN team t ON t.id = l.id" for name, labels in [
+        ("LPA", _labels_sql(*propagation_ctes(5, 2, "id", "hashed"))),
+        ("LPA_shuffle", _labels_sql(*propagation_ctes(5, 2, "hashed", "hashed"))),
+        ("LPA_pregel", _labels_sql(*propagation_ctes(5))),
+        ("LPA_spark", _labels_sql(*propagation_ctes(5))),
+        ("DLPA", _labels_sql(*_DIRECTED, weighted=True))]) + """),
+n AS (SELECT algorithm, count(*)::DOUBLE AS n FROM both_ GROUP BY algorithm),
+p AS (SELECT algorithm, label, t, count(*) / any_value(n) AS p FROM both_ JOIN n USING (algorithm)
+      GROUP BY algorithm, label, t),
+pl AS (SELECT algorithm, label, sum(p) AS p FROM p GROUP BY algorithm, label),
+pt AS (SELECT algorithm, t, sum(p) AS p FROM p GROUP BY algorithm, t),
+i AS (SELECT p.algorithm, sum(p.p * ln(p.p / (pl.p * pt.p))) AS i FROM p JOIN pl USING (algorithm, label)
+      JOIN pt ON pt.algorithm = p.algorithm AND pt.t = p.t GROUP BY p.algorithm)
+SELECT algorithm, n::BIGINT AS vertices,
+       2 * i / ((SELECT -sum(p * ln(p)) FROM pl WHERE pl.algorithm = n.algorithm)
+                + (SELECT -sum(p * ln(p)) FROM pt WHERE pt.algorithm = n.algorithm)) AS nmi
+FROM n JOIN i USING (algorithm)"""
+
+COMMUNITY_SIZES_SQL = with_ctes(*FOLLOWER_BASE, *propagation_ctes(5)) + """
+SELECT (2 ** floor(log2(size)))::BIGINT AS min_size, count(*) AS communities, sum(size)::BIGINT AS vertices,
+       max(size) AS largest
+FROM (SELECT label, count(*) AS size FROM lab GROUP BY label) GROUP BY 1"""
+
+
+def _filled_labels_sql(steps: int) -> str:
+    """Propagation from known teams, one materialized CTE for each step."""
+    ctes = [*FOLLOWER_BASE, "team AS (SELECT account_id AS id, min(team_id) AS label FROM teams GROUP BY account_id)",
+            "f0 AS (SELECT v.id, team.label, team.label IS NOT NULL AS known FROM v LEFT JOIN team ON team.id = v.id)"]
+    for k in range(1, steps + 1):
+        ctes.append(f"""f{k} AS MATERIALIZED (
+  SELECT o.id, CASE WHEN o.known THEN o.label ELSE coalesce(best.label, o.label) END AS label, o.known
+  FROM f{k - 1} o LEFT JOIN (
+    SELECT nb.id, p.label, row_number() OVER (PARTITION BY nb.id ORDER BY count(*) DESC, p.label) AS rn
+    FROM nb JOIN f{k - 1} p ON p.id = nb.nbr WHERE p.label IS NOT NULL GROUP BY nb.id, p.label) best
+  ON best.id = o.id AND best.rn = 1)""")
+    return with_ctes(*ctes) + f"SELECT id, label AS team_id FROM f{steps} WHERE NOT known"
+
+
+MISSING_TEAMS_SQL = _filled_labels_sql(10)
+
+
 # --- run configurations ------------------------------------------------------
 
 CONFIG_VALIDITY_SQL = """
@@ -475,4 +557,9 @@ def oracle_queries() -> dict[str, str]:
         "edge_lines_stream": EDGE_LINES_WITH_POSITION_SQL,
         "lpa_pregel_resume": PREGEL_TEN_STEP_LABELS_SQL,
         "team_agreement": PREGEL_TEAM_AGREEMENT_SQL,
+        "community_changes": COMMUNITY_CHANGES_SQL,
+        "community_map": COMMUNITY_MAP_SQL,
+        "team_nmi": TEAM_INFORMATION_SQL,
+        "community_size_histogram": COMMUNITY_SIZES_SQL,
+        "fill_missing_teams": MISSING_TEAMS_SQL,
     }

@@ -6,9 +6,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from small_tables import edges_df
+from small_tables import edges_df, rows
 from labelgraph.graph import build_graph
+from labelgraph.jobs import detection, streams
 from labelgraph.plans.propagation import lpa_pregel, lpa_pregel_resumable
 from labelgraph.session import list_children
 from labelgraph.streaming.graph_streams import run_degrees, run_edge_lines, run_vertices
@@ -73,3 +75,26 @@ def test_resumed_propagation_equals_uninterrupted(spark, scratch):
     assert any(n.startswith("step=000003") for n in list_children(spark, state))
     resumed = sorted(tuple(r) for r in lpa_pregel_resumable(g, 7, state).collect())
     assert resumed == sorted(tuple(r) for r in lpa_pregel(g, 7).collect())
+
+
+@pytest.mark.parametrize("job, columns", [
+    (detection.pregel_resumable, ["id", "label"]),
+    (streams.degrees_stream, ["id", "degree"]),
+    (streams.vertices_stream, ["id", "name"]),
+    (streams.edge_lines_stream, ["src", "dst"]),
+])
+def test_state_of_one_table_never_reaches_another(spark, scratch, job, columns):
+    for name, pairs in (("a", [(1, 2), (2, 3)]), ("b", [(5, 6)])):
+        os.makedirs(os.path.join(scratch, name))
+        _write(f"{scratch}/{name}", "follows.parquet", pairs, FOLLOWS)
+        _write(f"{scratch}/{name}", "follows_old.parquet", [(70, 80)], FOLLOWS)  # another table
+        _write(f"{scratch}/{name}", "edge_lines.parquet", [("f", i, f"{a},{b}") for i, (a, b) in enumerate(pairs, 2)], LINES)
+        _write(f"{scratch}/{name}", "accounts.parquet", [], pa.schema([("account_id", pa.int64()), ("name", pa.string())]))
+    run = lambda name: rows(job(spark, f"{scratch}/{name}"), *columns)
+    expected = run("a"), run("b")
+    spark.conf.set("labelgraph.state.dir", f"{scratch}/state")
+    try:
+        assert (run("a"), run("b")) == expected
+        assert (run("a"), run("b")) == expected  # continues from what is saved
+    finally:
+        spark.conf.unset("labelgraph.state.dir")
