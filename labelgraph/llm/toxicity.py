@@ -9,6 +9,7 @@ by a matrix product for many texts at once, the others by an inverted index.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -54,26 +55,39 @@ def character_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ExampleIndex:
-    """Examples as unit vectors, as postings sorted by term and example."""
+    """Examples as unit vectors, as postings sorted by term and example.
+
+    What is sent to the workers is only which terms each example has. Each worker builds the postings from it.
+    """
 
     ids: np.ndarray
     toxic: np.ndarray
     terms: np.ndarray  # hashes of all terms of the examples, ascending
     importance: np.ndarray  # of each term
-    pointers: np.ndarray  # where the postings of each term begin
-    examples: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def build(cls, ids: np.ndarray, toxic: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray,
-              importance: np.ndarray) -> ExampleIndex:
-        """``found`` has the numbers of each example's terms, and how often each occurs."""
+    found: list[tuple[bytes, bytes]]  # the numbers of each example's terms, and how often each occurs; see pack_terms
+
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the postings of each term begin, their examples and their weights."""
+        found = [unpack_terms(*packed) for packed in self.found]
         numbers = np.concatenate([own for own, _ in found])
-        weights = np.concatenate([unit_vector(counts, importance[own]).astype(np.float32) for own, counts in found])
+        weights = np.concatenate([unit_vector(counts, self.importance[own]).astype(np.float32) for own, counts in found])
         order = np.argsort(numbers, kind="stable")
-        pointers = np.searchsorted(numbers[order], np.arange(len(terms) + 1, dtype=numbers.dtype))
-        examples = np.repeat(np.arange(len(ids), dtype=np.int32), [len(own) for own, _ in found])
-        return cls(ids, toxic, terms, importance, pointers, examples[order], weights[order])
+        examples = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(own) for own, _ in found])
+        pointers = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(self.terms)))])
+        return pointers, examples[order], weights[order]
+
+    @property
+    def pointers(self) -> np.ndarray:
+        return self.postings[0]
+
+    @property
+    def examples(self) -> np.ndarray:
+        return self.postings[1]
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.postings[2]
 
     @cached_property
     def rows(self) -> np.ndarray:
@@ -121,6 +135,15 @@ class ExampleIndex:
                 yield found, cosines[found]
 
 
+def pack_terms(numbers: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Most terms occur once, so the counts take next to no space."""
+    return numbers.astype("<i4").tobytes(), zlib.compress(counts.astype("<i4").tobytes(), 1)
+
+
+def unpack_terms(numbers: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(numbers, "<i4"), np.frombuffer(zlib.decompress(counts), "<i4")
+
+
 def unit_vector(counts: np.ndarray, importance: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts)) * importance
     return weights / max(np.sqrt(weights @ weights), 1e-30)
@@ -136,7 +159,10 @@ def label_dependence(in_toxic: np.ndarray, in_all: np.ndarray, n_toxic: int, n:
 
 
 def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
-    """The index of the documents in ``chosen(doc_id, toxic)``; None if there are none."""
+    """The index of the documents in ``chosen(doc_id, toxic)``; None if there are none.
+
+    The examples' terms are written once and numbered in the workers.
+    """
     spark = docs.sparkSession
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,20 +173,31 @@ def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
                 pa.array([counts.astype(np.int32).tobytes() for _, counts in found], pa.binary())],
                 ["doc_id", "toxic", "terms", "counts"])
 
-    rows = (docs.join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-            .mapInArrow(read, "doc_id bigint, toxic int, terms binary, counts binary").collect())
-    if not rows:
-        return None
-    rows.sort(key=lambda row: row["doc_id"])
-    ids, toxic = np.array([row["doc_id"] for row in rows], np.int64), np.array([row["toxic"] for row in rows], float)
-    terms = np.unique(np.frombuffer(b"".join(row["terms"] for row in rows), np.uint64))
-    found = [(np.searchsorted(terms, np.frombuffer(row["terms"], np.uint64)).astype(np.int32),
-              np.frombuffer(row["counts"], np.int32)) for row in rows]
-    del rows  # The terms' hashes take more memory than all the rest.
-    in_toxic, in_all = np.zeros(len(terms)), np.zeros(len(terms))
-    for (own, _), label in zip(found, toxic, strict=True):
-        in_all[own] += 1
-        in_toxic[own] += label
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(terms.as_buffer(), np.int64) for terms in batch["terms"]]
+            terms, at = np.unique(np.concatenate(held), return_inverse=True)
+            toxic = np.repeat(batch["toxic"].to_numpy(), [len(own) for own in held])
+            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.bincount(at, minlength=len(terms))),
+                                              pa.array(np.bincount(at, toxic, len(terms)).astype(np.int64))],
+                                             ["term", "in_all", "in_toxic"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [pack_terms(np.searchsorted(known.value, np.frombuffer(terms.as_buffer(), np.uint64)),
+                                 np.frombuffer(counts.as_buffer(), np.int32))
+                      for terms, counts in zip(batch["terms"], batch["counts"], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *map(pa.array, zip(*packed, strict=True))],
+                                             ["doc_id", "toxic", "numbers", "counts"])
+
+    examples = materialize(docs.join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+                           .mapInArrow(read, "doc_id bigint, toxic int, terms binary, counts binary"),
+                           new_scratch_folder(spark, "example-terms"))
+    held = (examples.mapInArrow(total, "term bigint, in_all bigint, in_toxic bigint").groupBy("term")
+            .agg(F.sum("in_all").alias("in_all"), F.sum("in_toxic").alias("in_toxic")).toArrow())
+    terms = held["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    terms, in_all, in_toxic = terms[order], held["in_all"].to_numpy()[order], held["in_toxic"].to_numpy()[order]
     known = spark.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +217,13 @@ def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
     holding = np.zeros(len(terms) + 1)  # the last one is the number of documents
     holding[totals["term"].to_numpy()] = totals["n"].to_numpy()
     idf = 1 + np.log((1 + holding[-1]) / (1 + holding[:-1]))
-    importance = idf * label_dependence(in_toxic, in_all, int(toxic.sum()), len(ids))
-    return ExampleIndex.build(ids, toxic, found, terms, importance)
+    rows = examples.mapInArrow(number, "doc_id bigint, toxic int, numbers binary, counts binary").toArrow().sort_by("doc_id")
+    if not len(rows):
+        return None
+    toxic = rows["toxic"].to_numpy().astype(float)
+    importance = idf * label_dependence(in_toxic, in_all, int(toxic.sum()), len(rows))
+    found = list(zip(rows["numbers"].to_pylist(), rows["counts"].to_pylist(), strict=True))
+    return ExampleIndex(rows["doc_id"].to_numpy(), toxic, terms, importance, found)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
