@@ -1,8 +1,12 @@
 """From raw documents to training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and returns the next stage's
-documents. Its result is written as Parquet and read again, so a stage that is
-interrupted repeats only its own work.
+documents. Its result is written as Parquet and read again, so when an executor
+is lost only tasks of the present stage run again. A new call starts from the
+beginning.
+
+A null text counts as empty, and rows without an id pass all filters. Rows with
+equal ids stay or go together. Without documents every stage returns no rows.
 """
 
 from __future__ import annotations
@@ -27,10 +31,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that earlier ones have; ``n_chars`` is counted anew."""
-    cleaned = drop_repeated_lines(docs)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    cleaned = drop_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[made.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def repeated_line_runs(docs: DataFrame, least_chars: int = 10) -> DataFrame:
              .select("doc_id", _version(F.col("text")).alias("version"),
                      F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
              .where(F.length(key) >= least_chars)
-             .select(F.unhex(F.md5(key)).alias("line_hash"), F.pmod("doc_id", F.lit(slices)).alias("slice"),
+             .select(F.unhex(F.md5(key)).alias("line_hash"), F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"),
                      "doc_id", "version", "position"))
     # Range partitioning samples its input, so the texts are taken apart once and their hashes written.
     lines = materialize(lines, new_scratch_folder(spark, "line-hashes"))
@@ -80,18 +80,19 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     with equal ids count as one document. A row without id keeps all its lines
     and takes none from others.
     """
-    runs = repeated_line_runs(docs, least_chars).select(
-        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, (F.col("doc_id") == F.col("_doc_id")) & (_version(F.col("text")) == F.col("_version")),
-                       "left")
-    lines, dropped = F.col("_lines"), F.coalesce(F.col("_runs"), F.array())
+    runs = repeated_line_runs(docs, least_chars)
+    # Both sides hold a single struct, so no column of docs can clash with another name.
+    joined = docs.select(F.struct("*").alias("doc")).join(
+        runs.select(F.struct("*").alias("lost")),
+        (F.col("doc.doc_id") == F.col("lost.doc_id")) & (_version(F.col("doc.text")) == F.col("lost.version")), "left")
+    lines, dropped = lines_of(F.col("doc.text")), F.coalesce(F.col("lost.runs"), F.array())
     # What stays lies between the runs: after run i - 1 and before run i.
     start = lambda i: F.when(i == 0, 0).otherwise(F.get(dropped, i - 1)["last"] + 1)
     stop = lambda i: F.when(i == F.size(dropped), F.size(lines)).otherwise(F.get(dropped, i)["first"])
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(dropped)),
                                  lambda i: F.slice(lines, start(i) + 1, stop(i) - start(i))))
     lost = F.aggregate(dropped, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
-    text = F.when(F.col("_runs").isNull(), F.coalesce(F.col("text"), F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn("_lines", lines_of(F.col("text")))
-            .withColumns({"text": text, "n_lines": F.size(lines).cast("long"), "n_dropped": lost.cast("long")})
-            .drop("_lines", "_doc_id", "_version", "_runs"))
+    text = F.when(F.col("lost").isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    made = {"text": text, "n_lines": F.size(lines).cast("long"), "n_dropped": lost.cast("long")}
+    old = [made.pop(name).alias(name) if name in made else F.col("doc").getField(name).alias(name) for name in docs.columns]
+    return joined.select(*old, *[column.alias(name) for name, column in made.items()])
