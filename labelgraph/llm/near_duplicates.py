@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from labelgraph.llm.columns import attach
 from labelgraph.llm.components import components
 from labelgraph.llm.hash_filter import HashFilter, bitmap_of
+from labelgraph.operators.skew import lookup_join
 from labelgraph.session import materialize, new_scratch_folder
 
 #: Texts of similarity 0.8 share one of 64 bands of 8 minima but for 8 in a million pairs.
@@ -116,8 +117,16 @@ def _agreement(first: pa.Array, second: pa.Array) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full sets are similar enough."""
+def _hot_hubs(pairs: DataFrame) -> DataFrame:
+    """``(id, salts)`` of the hubs with more than a partition's share of all ``pairs``, and how many shares they have."""
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.greatest(F.lit(1), F.floor(F.lit(pairs.count() / parts)))
+    return (pairs.groupBy(F.col("hub").alias("id")).agg(F.ceil(F.count("*") / share).cast("int").alias("salts"))
+            .where("salts > 1"))
+
+
+def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: float, hot: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose full sets are similar enough. The pairs of an ``a`` in ``hot`` are spread."""
     # Five standard deviations below the similarity that is asked for.
     least = similarity - 5 * sqrt(similarity * (1 - similarity) / SIGNATURE)
 
@@ -130,12 +139,12 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similar
     of = lambda table, end: table.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in table.columns))
     percent = round(100 * similarity)
     smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    likely_pairs = (pairs.join(of(signatures, "a"), "a").join(of(signatures, "b"), "b")
+    likely_pairs = (lookup_join(pairs, "a", of(signatures, "a"), "a", hot).join(of(signatures, "b"), "b")
                     .where(100 * smaller >= percent * larger).select("a", "b", "signature_a", "signature_b")
                     .mapInArrow(likely, "a bigint, b bigint"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return (likely_pairs.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
+    return (lookup_join(likely_pairs, "a", of(sets, "a"), "a", hot).join(of(sets, "b"), "b")
             .where(100 * common >= percent * union).select("a", "b"))
 
 
@@ -169,7 +178,7 @@ def joining_links(ids: np.ndarray, groups: np.ndarray, apart: np.ndarray, linked
     return links
 
 
-def _links_around_hubs(around: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _links_around_hubs(around: DataFrame, sets: DataFrame, similarity: float, hot: DataFrame) -> DataFrame:
     """Links that join groups, from ``around(hub, id, component, apart)``.
 
     The texts around a hub are dealt to blocks, and each block of texts that are
@@ -188,7 +197,7 @@ def _links_around_hubs(around: DataFrame, sets: DataFrame, similarity: float) ->
     blocks = lambda n: F.ceil(F.col(n) / BLOCK)
     sizes = (around.groupBy("hub").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("int")).alias("n_apart"))
              .where("n > 1 and n_apart > 0"))
-    dealt = around.join(sizes, "hub").join(sets, "id")
+    dealt = lookup_join(around, "hub", sizes, "hub", hot).join(sets, "id")
     place = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
     columns = ["id", "component", "shingles"]
@@ -228,14 +237,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             .select("bucket", "n", (-F.col("hub.id")).alias("hub")))
     pairs = save(attach(members.drop("n"), save(hubs, "hubs"), "bucket", "n").where("hub <> id")
                  .select("hub", "id").distinct(), "pairs")
-    links = save(_confirmed(pairs.toDF("a", "b"), signatures, sets, similarity), "links")
+    hot = save(_hot_hubs(pairs), "hot-hubs")
+    links = save(_confirmed(pairs.toDF("a", "b"), signatures, sets, similarity, hot), "links")
     groups = components(links)
     of_hub = groups.toDF("hub", "hub_component")
     component = F.coalesce("component", "id")
-    around = (pairs.join(groups, "id", "left").join(of_hub, "hub", "left")
+    around = (lookup_join(pairs.join(groups, "id", "left"), "hub", of_hub, "hub", hot, "left")
               .select("hub", "id", component.alias("component"),
                       (component != F.coalesce("hub_component", "hub")).alias("apart")))
-    more = save(_links_around_hubs(save(around, "around-hubs"), sets, similarity), "more-links")
+    more = save(_links_around_hubs(save(around, "around-hubs"), sets, similarity, hot), "more-links")
     groups = components(links.unionByName(more))
 
     named = save(classes.join(groups, "id", "left")
