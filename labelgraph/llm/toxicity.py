@@ -28,7 +28,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts that are scored at once.
 BATCH = 512
 #: The share of examples from which on a term is common: a matrix row is then cheaper than postings.
-COMMON = 0.05
+COMMON = 0.07
 #: The summed votes of neighbours that count as much as the share of toxic ones among all examples.
 PRIOR = 0.5
 
@@ -73,7 +73,7 @@ class ExampleIndex:
         numbers = np.concatenate([own for own, _ in found])
         weights = np.concatenate([unit_vector(counts, self.importance[own]).astype(np.float32) for own, counts in found])
         order = np.argsort(numbers, kind="stable")
-        examples = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(own) for own, _ in found])
+        examples = np.repeat(np.arange(len(self.ids)), [len(own) for own, _ in found])
         pointers = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(self.terms)))])
         return pointers, examples[order], weights[order]
 
@@ -115,6 +115,7 @@ class ExampleIndex:
         """For each text the ``k`` examples of the largest positive cosine, with the cosines; equal ones by position."""
         # Always the same shape, so that equal texts get equal sums.
         common = np.zeros((BATCH, len(self.matrix)), np.float32)
+        pointers, examples, posted = self.postings
         for start in range(0, len(texts), BATCH):
             common[:] = 0
             rare = []
@@ -124,11 +125,11 @@ class ExampleIndex:
                 common[i, row[row >= 0]] = weights[row >= 0]
                 rare.append((terms[row < 0], weights[row < 0]))
             for (terms, weights), cosines in zip(rare, common @ self.matrix, strict=False):
-                begin = self.pointers[terms]
-                sizes = self.pointers[terms + 1] - begin
-                at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                cosines = cosines + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, sizes),
-                                                len(self.ids))
+                begin, end = pointers[terms], pointers[terms + 1]
+                held = list(map(slice, begin.tolist(), end.tolist()))
+                if held:
+                    votes = np.concatenate([posted[own] for own in held]) * np.repeat(weights, end - begin)
+                    cosines = cosines + np.bincount(np.concatenate([examples[own] for own in held]), votes, len(self.ids))
                 least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
                 found = np.flatnonzero((cosines >= least) & (cosines > 0))
                 found = found[np.argsort(-cosines[found], kind="stable")[:k]]
