@@ -69,13 +69,19 @@ class ExampleIndex:
     @cached_property
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the postings of each term begin, their examples and their weights."""
-        found = [unpack_terms(*packed) for packed in self.found]
-        numbers = np.concatenate([own for own, _ in found])
-        weights = np.concatenate([unit_vector(counts, self.importance[own]).astype(np.float32) for own, counts in found])
-        order = np.argsort(numbers, kind="stable")
-        examples = np.repeat(np.arange(len(self.ids)), [len(own) for own, _ in found])
-        pointers = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(self.terms)))])
-        return pointers, examples[order], weights[order]
+        sizes = np.zeros(len(self.terms), np.int64)
+        for packed in self.found:
+            sizes[unpack_terms(*packed)[0]] += 1
+        pointers = np.append(0, np.cumsum(sizes))
+        examples, weights = np.empty(pointers[-1], np.int32), np.empty(pointers[-1], np.float32)
+        free = pointers[:-1].copy()  # the next place for each term
+        for example, packed in enumerate(self.found):
+            own, counts = unpack_terms(*packed)
+            examples[free[own]] = example
+            weights[free[own]] = unit_vector(counts, self.importance[own])
+            free[own] += 1
+        self.found.clear()
+        return pointers, examples, weights
 
     @property
     def pointers(self) -> np.ndarray:
