@@ -3,8 +3,9 @@
 Texts are compared by TF-IDF cosine over all their character runs, which also
 match the inflected and compound forms of a word. Runs weigh more the more they
 depend on the label, so that a few telling words outweigh a long text's topic.
-The nearest examples are found exactly, by scoring every example: common runs
-by a matrix product for many texts at once, the others by an inverted index.
+The nearest examples are found exactly, by scoring every example. Examples are
+grouped by vocabulary: runs that are common in a group are scored by a matrix
+product for many texts at once, the others by an inverted index.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ WIDTH = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts that are scored at once.
 BATCH = 512
-#: The share of examples from which on a term is common: a matrix row is then cheaper than postings.
+#: Groups of examples with a similar vocabulary, such as one language.
+GROUPS = 16
+#: The share of a group from which on a term is common there: a matrix row is then cheaper than postings.
 COMMON = 0.07
+#: Numbers that sum up an example's vocabulary when examples are grouped.
+SKETCH = 256
 #: The summed votes of neighbours that count as much as the share of toxic ones among all examples.
 PRIOR = 0.5
 
@@ -55,9 +60,9 @@ def character_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ExampleIndex:
-    """Examples as unit vectors, as postings sorted by term and example.
+    """Examples as unit vectors: dense for the terms that are common in an example's group, else as postings.
 
-    What is sent to the workers is only which terms each example has. Each worker builds the postings from it.
+    What is sent to the workers is only which terms each example has. Each worker builds the vectors from it.
     """
 
     ids: np.ndarray
@@ -65,50 +70,52 @@ class ExampleIndex:
     terms: np.ndarray  # hashes of all terms of the examples, ascending
     importance: np.ndarray  # of each term
     found: list[tuple[bytes, bytes]]  # the numbers of each example's terms, and how often each occurs; see pack_terms
+    groups: np.ndarray  # the group of each example; see group_examples
 
     @cached_property
-    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the postings of each term begin, their examples and their weights."""
-        sizes = np.zeros(len(self.terms), np.int64)
-        for packed in self.found:
-            sizes[unpack_terms(*packed)[0]] += 1
-        pointers = np.append(0, np.cumsum(sizes))
-        examples, weights = np.empty(pointers[-1], np.int32), np.empty(pointers[-1], np.float32)
-        free = pointers[:-1].copy()  # the next place for each term
-        for example, packed in enumerate(self.found):
-            own, counts = unpack_terms(*packed)
-            examples[free[own]] = example
-            weights[free[own]] = unit_vector(counts, self.importance[own])
-            free[own] += 1
-        self.found.clear()
-        return pointers, examples, weights
-
-    @property
-    def pointers(self) -> np.ndarray:
-        return self.postings[0]
-
-    @property
-    def examples(self) -> np.ndarray:
-        return self.postings[1]
-
-    @property
-    def weights(self) -> np.ndarray:
-        return self.postings[2]
+    def common(self) -> np.ndarray:
+        """By term and group, whether enough of the group's examples hold the term."""
+        holding = np.zeros((len(self.terms), GROUPS), np.int32)
+        for group, packed in zip(self.groups.tolist(), self.found, strict=True):
+            holding[unpack_terms(*packed)[0], group] += 1
+        self.sizes = holding.sum(1)
+        common = holding >= np.maximum(1, COMMON * np.bincount(self.groups, minlength=GROUPS))
+        self.sizes -= np.where(common, holding, 0).sum(1)
+        return common
 
     @cached_property
-    def rows(self) -> np.ndarray:
-        """The matrix row of each common term, and -1 for the others."""
-        common = np.diff(self.pointers) >= max(1, COMMON * len(self.ids))
-        return np.where(common, np.cumsum(common) - 1, -1)
+    def columns(self) -> np.ndarray:
+        """The place of each term among those that are common in any group, and -1 for the others."""
+        anywhere = self.common.any(1)
+        return np.where(anywhere, np.cumsum(anywhere) - 1, -1)
 
     @cached_property
-    def matrix(self) -> np.ndarray:
-        """The weights of common terms by term and example."""
-        made = np.zeros((self.rows.max(initial=-1) + 1, len(self.ids)), np.float32)
-        for term in np.flatnonzero(self.rows >= 0):
-            own = slice(self.pointers[term], self.pointers[term + 1])
-            made[self.rows[term], self.examples[own]] = self.weights[own]
-        return made
+    def vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Where the postings of each term begin, their examples and weights; and the matrix of each group.
+
+        A matrix comes with the columns of its terms and the examples it holds.
+        """
+        common, columns = self.common, self.columns
+        pointers = np.append(0, np.cumsum(self.sizes, dtype=np.int64))
+        examples, weights = np.empty(pointers[-1], np.int32), np.empty(pointers[-1], np.float32)
+        free = pointers[:-1].copy()  # the next place for each term
+        matrices = []
+        for group in range(GROUPS):
+            members = np.flatnonzero(self.groups == group)
+            dense = common[:, group]
+            rows = np.cumsum(dense) - 1
+            matrix = np.zeros((np.count_nonzero(dense), len(members)), np.float32)
+            for place, example in enumerate(members.tolist()):
+                own, counts = unpack_terms(*self.found[example])
+                values, inside = unit_vector(counts, self.importance[own]), dense[own]
+                matrix[rows[own[inside]], place] = values[inside]
+                own = own[~inside]
+                examples[free[own]] = example
+                weights[free[own]] = values[~inside]
+                free[own] += 1
+            matrices.append((columns[dense], members, matrix))
+        self.found.clear()
+        return pointers, examples, weights, matrices
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the terms that a text shares with any example, and their weights."""
@@ -119,23 +126,25 @@ class ExampleIndex:
 
     def nearest(self, texts: list[str | None], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the ``k`` examples of the largest positive cosine, with the cosines; equal ones by position."""
+        pointers, examples, posted, matrices = self.vectors
         # Always the same shape, so that equal texts get equal sums.
-        common = np.zeros((BATCH, len(self.matrix)), np.float32)
-        pointers, examples, posted = self.postings
+        common = np.zeros((self.columns.max(initial=-1) + 1, BATCH), np.float32)
+        dense = np.zeros((len(self.ids), BATCH), np.float32)
         for start in range(0, len(texts), BATCH):
             common[:] = 0
-            rare = []
+            spoken = []
             for i, text in enumerate(texts[start:start + BATCH]):
                 terms, weights = self.vector(text)
-                row = self.rows[terms]
-                common[i, row[row >= 0]] = weights[row >= 0]
-                rare.append((terms[row < 0], weights[row < 0]))
-            for (terms, weights), cosines in zip(rare, common @ self.matrix, strict=False):
-                begin, end = pointers[terms], pointers[terms + 1]
-                held = list(map(slice, begin.tolist(), end.tolist()))
-                if held:
-                    votes = np.concatenate([posted[own] for own in held]) * np.repeat(weights, end - begin)
-                    cosines = cosines + np.bincount(np.concatenate([examples[own] for own in held]), votes, len(self.ids))
+                column = self.columns[terms]
+                common[column[column >= 0], i] = weights[column >= 0]
+                spoken.append((terms, weights))
+            for columns, members, matrix in matrices:
+                dense[members] = matrix.T @ common[columns]
+            for (terms, weights), cosines in zip(spoken, np.ascontiguousarray(dense.T), strict=False):
+                begin, sizes = pointers[terms], self.sizes[terms]
+                at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+                votes = posted[at] * np.repeat(weights, sizes)
+                cosines = cosines + np.bincount(examples[at], votes, len(self.ids))
                 least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
                 found = np.flatnonzero((cosines >= least) & (cosines > 0))
                 found = found[np.argsort(-cosines[found], kind="stable")[:k]]
@@ -156,6 +165,24 @@ def unit_vector(counts: np.ndarray, importance: np.ndarray) -> np.ndarray:
     return weights / max(np.sqrt(weights @ weights), 1e-30)
 
 
+def group_examples(found: list[tuple[bytes, bytes]], importance: np.ndarray) -> np.ndarray:
+    """A group for each example, by k-means over sums of its terms' weights.
+
+    Groups only decide how the cosines are computed, not what they are.
+    """
+    sketches = np.zeros((len(found), SKETCH))
+    for sketch, packed in zip(sketches, found, strict=True):
+        own, counts = unpack_terms(*packed)
+        sketch += np.bincount(own % SKETCH, unit_vector(counts, importance[own]), SKETCH)
+    sketches -= sketches.mean(0)
+    centres = sketches[np.linspace(0, len(found) - 1, GROUPS).astype(int)]
+    for _ in range(10):
+        centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-30)
+        groups = np.argmax(sketches @ centres.T, axis=1)
+        centres = np.stack([sketches[groups == group].sum(0) for group in range(GROUPS)])
+    return groups
+
+
 def label_dependence(in_toxic: np.ndarray, in_all: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
     """The root of chi-squared for terms that so many toxic examples and so many of all hold; 1 if labels are all alike."""
     if n_toxic in (0, n):
@@ -230,7 +257,8 @@ def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
     toxic = rows["toxic"].to_numpy().astype(float)
     importance = idf * label_dependence(in_toxic, in_all, int(toxic.sum()), len(rows))
     found = list(zip(rows["numbers"].to_pylist(), rows["counts"].to_pylist(), strict=True))
-    return ExampleIndex(rows["doc_id"].to_numpy(), toxic, terms, importance, found)
+    return ExampleIndex(rows["doc_id"].to_numpy(), toxic, terms, importance, found,
+                        group_examples(found, importance))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
