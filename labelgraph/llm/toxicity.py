@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -261,6 +262,36 @@ def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
                         group_examples(found, importance))
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Broadcast[ExampleIndex | None]:
+    """The index of at most ``max_examples`` labelled documents, chosen by a hash of their id."""
+    spark = docs.sparkSession
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = F.broadcast(materialize(chosen, new_scratch_folder(spark, "examples")))
+    return spark.sparkContext.broadcast(read_examples(docs.select("doc_id", "text"), chosen))
+
+
+def vote(known: ExampleIndex | None, texts: list[str | None], neighbours: int) -> tuple[np.ndarray, list[list[dict]]]:
+    """The score of each text, and the examples that it comes from."""
+    scores, evidence = np.zeros(len(texts)), [[] for _ in texts]
+    # Without terms there is nothing to compare.
+    spoken = [i for i, text in enumerate(texts) if text and text.strip()] if known and len(known.terms) else []
+    if spoken:
+        for i, (near, cosines) in zip(spoken, known.nearest([texts[i] for i in spoken], neighbours), strict=True):
+            scores[i] = (known.toxic[near] @ cosines + known.toxic.mean() * PRIOR) / (cosines.sum() + PRIOR)
+            evidence[i] = [{"doc_id": j, "cosine": c} for j, c in
+                           zip(known.ids[near].tolist(), cosines.tolist(), strict=True)]
+    return scores, evidence
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, as many at a time as are scored at once, which bounds what a worker holds beside the index."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH):
+            yield batch.slice(start, BATCH)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
     """``(doc_id, score, evidence)`` for every row of ``docs(doc_id, text)``.
 
@@ -275,35 +306,32 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     nothing, and without examples. ``evidence`` lists the ``(doc_id, cosine)`` of
     the nearest examples. Repeated rows are scored alike.
     """
-    spark = docs.sparkSession
-    chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
-              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    chosen = F.broadcast(materialize(chosen, new_scratch_folder(spark, "examples")))
-    index = spark.sparkContext.broadcast(read_examples(docs.select("doc_id", "text"), chosen))
+    index = labelled_examples(docs, labels, max_examples)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            scores, evidence = [0.0] * len(texts), [[] for _ in texts]
-            # Without terms there is nothing to compare.
-            spoken = [i for i, text in enumerate(texts) if text and text.strip()] if known and len(known.terms) else []
-            for i, (near, cosines) in zip(spoken, known.nearest([texts[i] for i in spoken], neighbours) if spoken else [],
-                                          strict=True):
-                scores[i] = (known.toxic[near] @ cosines + known.toxic.mean() * PRIOR) / (cosines.sum() + PRIOR)
-                evidence[i] = [{"doc_id": j, "cosine": c} for j, c in
-                               zip(known.ids[near].tolist(), cosines.tolist(), strict=True)]
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            scores, evidence = vote(index.value, batch["text"].to_pylist(), neighbours)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(scores, pa.float64()),
+                batch["doc_id"], pa.array(scores),
                 pa.array(evidence, pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())])))],
                 ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        vote, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
+        score, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, max_examples: int = 10_000,
+               neighbours: int = 15) -> DataFrame:
+    """``docs`` with all its columns, without the rows whose text scores ``threshold`` or more.
+
+    Scores are those of :func:`score_toxicity`, so null and blank texts stay. Rows
+    are judged where they are read: no text is shuffled.
+    """
+    index = labelled_examples(docs, labels, max_examples)
 
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            scores, _ = vote(index.value, batch["text"].to_pylist(), neighbours)
+            yield batch.filter(pa.array(scores < threshold))
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the texts that score ``threshold`` or more; rows without an id stay."""
-    toxic = score_toxicity(docs, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    return docs.mapInArrow(keep, docs.schema)
