@@ -28,7 +28,7 @@ WIDTH = 5
 #: Factor of the terms' hashes; any large odd number will do.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts that are scored at once.
-BATCH = 512
+BATCH = 128
 #: Groups of examples with a similar vocabulary, such as one language.
 GROUPS = 16
 #: The share of a group from which on a term is common there: a matrix row is then cheaper than postings.
@@ -243,6 +243,7 @@ def read_examples(docs: DataFrame, chosen: DataFrame) -> ExampleIndex | None:
                 hashes, _ = character_runs(text)
                 at = np.minimum(np.searchsorted(known.value, hashes), len(holding) - 1)
                 holding[at[known.value[at] == hashes]] += 1
+            pa.default_memory_pool().release_unused()  # the worker's next task needs room for the index
         held = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1), pa.int64()),
                                           pa.array(np.append(holding[held], n_docs), pa.int64())], ["term", "n"])
@@ -290,6 +291,7 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start in range(0, len(batch), BATCH):
             yield batch.slice(start, BATCH)
+        pa.default_memory_pool().release_unused()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
