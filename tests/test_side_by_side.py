@@ -5,8 +5,9 @@ from __future__ import annotations
 from threading import Barrier
 
 from small_tables import edges_df
+from labelgraph.graph import build_graph
 from labelgraph.jobs import communities
-from labelgraph.plans import propagation
+from labelgraph.plans import propagation, report
 
 
 def test_algorithms_compared_with_teams_run_side_by_side(spark, scratch, monkeypatch):
@@ -23,3 +24,20 @@ def test_algorithms_compared_with_teams_run_side_by_side(spark, scratch, monkeyp
     monkeypatch.setattr(propagation, "run_algorithm", run_with_the_others)
     found = {row["algorithm"]: row["vertices"] for row in communities.team_information(spark, scratch, 2).collect()}
     assert found == dict.fromkeys(["LPA", "LPA_shuffle", "LPA_pregel", "LPA_spark", "DLPA"], 6)
+
+
+def test_counts_with_and_without_simplification_run_side_by_side(spark, monkeypatch):
+    graph = build_graph(edges_df(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (5, 6), (6, 4)]))
+    configs = spark.createDataFrame(
+        [(1, "LPA_pregel", 3, False, None, False, True), (2, "LPA_spark", 3, True, None, False, True)],
+        "config_id bigint, algorithm string, steps int, simplify boolean, r double, metrics boolean, communities boolean")
+    both_started = Barrier(2, timeout=60)
+    run = report.run_algorithm
+
+    def run_with_the_other(*args):
+        both_started.wait()
+        return run(*args)
+
+    monkeypatch.setattr(report, "run_algorithm", run_with_the_other)
+    found = report.sweep_community_counts(graph, configs).collect()
+    assert {row["config_id"]: row["communities"] for row in found} == {1: 2, 2: 2}
