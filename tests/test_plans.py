@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from small_tables import edges_df
 from labelgraph.graph import build_graph
 from labelgraph.operators.skew import SkewPolicy, hot_vertices
-from labelgraph.operators.neighbors import degrees
+from labelgraph.operators.neighbors import adjacency, degrees
 from labelgraph.operators.snn import snn_weights
 from labelgraph.plans import metrics
-from labelgraph.plans.propagation import graph_hot_ids
+from labelgraph.plans.propagation import ASYNCHRONOUS, graph_hot_ids, prepare_adjacency, updated_labels
 
 
 def _plan(df) -> str:
@@ -31,3 +35,15 @@ def test_hot_set_is_bounded(spark):
     deg = degrees(edges_df(spark, pairs))
     for cap in (1, 2, 5, 50):
         assert hot_vertices(deg, SkewPolicy(max_hot=cap, min_hot_degree=1)).count() <= cap
+
+
+@pytest.mark.parametrize("policy", [None, SkewPolicy(max_hot=2, min_hot_degree=3)])
+def test_votes_are_shuffled_once(spark, policy):
+    """Each vote goes to its listener's task, not first to one for its label."""
+    g = build_graph(edges_df(spark, [(0, i) for i in range(1, 9)] + [(1, 2), (2, 3)]))
+    prep = prepare_adjacency(adjacency(g.edges), "mult", ASYNCHRONOUS, graph_hot_ids(g.edges, policy))
+    labels = g.vertices.selectExpr("id", "id AS label")
+    plan = _plan(updated_labels(prep, labels, labels, 1, ASYNCHRONOUS))
+    prep.release()
+    assert not re.search(r"hashpartitioning\(id#\d+L, label#", plan)
+    assert re.search(r"hashpartitioning\(id#\d+L(, part#\d+)?, \d+\), REPARTITION", plan)
