@@ -117,11 +117,11 @@ def split_hot_rows(base: DataFrame, hot_ids: DataFrame, n: int) -> tuple[DataFra
     is the number of parts into which the votes of ``id`` are cut.
     """
     hot_flag = F.broadcast(hot_ids.select(F.col("id").alias("nbr"), F.lit(True).alias("_hot")))
-    flagged = with_parts(base.join(hot_flag, "nbr", "left"), hot_ids).persist(StorageLevel.MEMORY_AND_DISK)
-    cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
-            .repartition(n, "nbr").sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
-    hot_rows = (flagged.where(F.col("_hot").isNotNull()).drop("_hot")
-                .repartition(n, "id").sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
+    flagged = base.join(hot_flag, "nbr", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    cold = (with_parts(flagged.where(F.col("_hot").isNull()).drop("_hot").repartition(n, "nbr"), hot_ids)
+            .sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
+    hot_rows = (with_parts(flagged.where(F.col("_hot").isNotNull()).drop("_hot").repartition(n, "id"), hot_ids)
+                .sortWithinPartitions("blk").persist(StorageLevel.MEMORY_AND_DISK))
     cold.count()
     hot_rows.count()
     flagged.unpersist()
