@@ -14,7 +14,7 @@ from labelgraph.graph import Graph, build_graph, smallest_names, unit_edges
 from labelgraph.operators.neighbors import degrees, neighbor_ids
 from labelgraph.operators.snn import simplify_graph, snn_prune, snn_weights, zero_weight_share
 from labelgraph.operators.weights import directed_edge_weights
-from labelgraph.plans.propagation import graph_hot_ids
+from labelgraph.plans.propagation import degrees_and_hubs, graph_hot_ids
 from labelgraph.session import materialize, new_scratch_folder
 from labelgraph.sources.csv_exports import parse_edge_lines, parse_vertex_lines
 from labelgraph.sources.gexf import export_gexf
@@ -82,7 +82,8 @@ def simplified_edges(spark: SparkSession, folder: str, keep: str = "both",
     """Edges of the simplified graph; its named vertex table is written to
     ``vertex_folder`` (a scratch folder by default)."""
     g = follower_graph(spark, folder)
-    simple = simplify_graph(g, keep, graph_hot_ids(g.edges))
+    deg, hot = degrees_and_hubs(g.edges)
+    simple = simplify_graph(g, keep, hot, deg)
     simple.vertices.write.mode("overwrite").parquet(
         vertex_folder or new_scratch_folder(spark, f"simplified-vertices-{keep}"))
     return simple.edges
@@ -96,7 +97,8 @@ def simplified_edges_any(spark: SparkSession, folder: str) -> DataFrame:
 def simplified_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Named vertices of the simplified graph: those with an in- and an out-edge."""
     g = follower_graph(spark, folder)
-    return simplify_graph(g, "both", graph_hot_ids(g.edges)).vertices
+    deg, hot = degrees_and_hubs(g.edges)
+    return simplify_graph(g, "both", hot, deg).vertices
 
 
 def directed_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,25 @@ def distinct_pairs(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def often_repeated(rows: DataFrame, copies_per_piece: int = COPIES_PER_PIECE, usual: int = 8) -> bool:
+    """Whether some row has more ``copies`` than a piece holds, or the average row more than ``usual``."""
+    most, average = rows.agg(F.max("copies"), F.avg("copies")).first()
+    return most is not None and (most > copies_per_piece or average > usual)
+
+
 def repeat_copies(rows: DataFrame, number: str | None = None,
-                  copies_per_piece: int = COPIES_PER_PIECE) -> DataFrame:
+                  copies_per_piece: int = COPIES_PER_PIECE, spread: bool = True) -> DataFrame:
     """Each row as often as its ``copies`` says; that column is dropped.
 
     A row with very many copies is cut into pieces that many tasks expand.
-    ``number`` names a column for the copy's number, counting from 1.
+    ``number`` names a column for the copy's number, counting from 1. Without
+    ``spread``, which suits rows that are not :func:`often_repeated`, each task
+    writes out the rows it has, and nothing is shuffled.
     """
+    if not spread:
+        name = number or "_number"
+        repeated = rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))))
+        return repeated.drop("copies", "_number")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_piece = F.floor((F.col("copies") - 1) / F.lit(copies_per_piece))
     # A given task count keeps Spark from merging partitions that are small only until they are expanded.

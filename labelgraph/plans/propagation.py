@@ -240,11 +240,17 @@ def graph_hot_ids(edges: DataFrame, policy: SkewPolicy | None = DEFAULT_POLICY,
     return None if hubs.isEmpty() else hubs
 
 
+def degrees_and_hubs(edges: DataFrame,
+                     policy: SkewPolicy | None = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame | None]:
+    """The degrees of all vertices, written once, and the hubs among them."""
+    deg = materialize(degrees(edges), new_scratch_folder(edges.sparkSession, "degrees"))
+    return deg, graph_hot_ids(edges, policy, deg)
+
+
 def _run(graph: Graph, steps: int, schedule: Schedule, directed: bool,
          policy: SkewPolicy | None, snapshot_steps: tuple[int, ...] = ()) -> dict[int, DataFrame]:
     spark = graph.edges.sparkSession
-    deg = materialize(degrees(graph.edges), new_scratch_folder(spark, "degrees"))
-    hot = graph_hot_ids(graph.edges, policy, deg)
+    deg, hot = degrees_and_hubs(graph.edges, policy)
     if directed:
         adj = weighted_adjacency(fixed_point_weights(graph.edges, hot, deg))
         score = "w"

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.operators.copies import repeat_copies
+from labelgraph.operators.copies import often_repeated, repeat_copies
 from labelgraph.operators.neighbors import adjacency, weighted_adjacency
 from labelgraph.operators.running import exclusive_running_sum
-from labelgraph.operators.snn import expand_neighbours
+from labelgraph.operators.skew import SkewPolicy
+from labelgraph.operators.snn import expand_neighbours, neighbour_pairs, snn_weights, triangle_weights
 from labelgraph.operators.weights import directed_edge_weights, fixed_point_weights
+from labelgraph.plans.propagation import degrees_and_hubs
 from small_tables import edges_df, rows
 
 
@@ -41,6 +46,39 @@ def test_neighbour_expansion_is_cut_to_the_target(spark):
     assert whole.groupBy("small", "part").count().agg(F.max("count")).first()[0] == 3000
 
 
+def test_triangles_are_listed_from_their_smallest_vertex(spark):
+    """A hub with 300 neighbours, each also linked to the next one: 300 triangles and few other links."""
+    ring = [(x, x % 300 + 1) for x in range(1, 301)]
+    pairs = neighbour_pairs(edges_df(spark, ring + [(0, x) for x in range(1, 301)]))
+    later = pairs.select(F.when(F.col("lo_first"), F.col("lo")).otherwise(F.col("hi")).alias("small"))
+    assert later.groupBy("small").count().agg(F.max("count")).first()[0] <= 3
+    assert pairs.join(triangle_weights(pairs), ["lo", "hi"]).groupBy("weight").count().orderBy("weight").collect() == [
+        (1, 300), (2, 300)]
+
+
+@pytest.mark.parametrize("policy", [None, SkewPolicy(max_hot=50, min_hot_degree=4)])
+def test_weights_are_multiset_intersections(spark, policy):
+    """Repeated, reciprocal and self edges, against a plain count over the neighbour lists."""
+    draw = random.Random(5)
+    edges = [(draw.randrange(12) ** 2 // 9, draw.randrange(14)) for _ in range(90)]
+    near = defaultdict(Counter)
+    for u, w in edges:
+        near[u][w] += 1
+        near[w][u] += 1
+    table = edges_df(spark, edges)
+    deg, hot = degrees_and_hubs(table, policy)
+    assert rows(snn_weights(table, hot, deg), "src", "dst", "weight") == sorted(
+        (u, w, (near[u] & near[w]).total()) for u, w in edges)
+
+
+def test_few_copies_are_repeated_without_a_shuffle(spark):
+    counted = spark.createDataFrame([(1, 2, 7), (2, 1, 1)], "src bigint, dst bigint, copies bigint")
+    assert not often_repeated(counted) and often_repeated(counted, copies_per_piece=6) and often_repeated(counted, usual=3)
+    repeated = repeat_copies(counted, spread=False)
+    assert rows(repeated, "src", "dst") == [(1, 2)] * 7 + [(2, 1)]
+    assert "Exchange" not in repeated._jdf.queryExecution().toString()
+
+
 def test_weighted_adjacency_counts_every_copy(spark):
     """Edge 1->2 three times and 2->3 once: out(1)=3, in(2)=3, deg(1)=3, deg(2)=4."""
     edges = edges_df(spark, [(1, 2)] * 3 + [(2, 3)])
