@@ -64,7 +64,8 @@ def neighbours_in(spark: SparkSession, folder: str) -> DataFrame:
 def shared_neighbour_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge weighted by its endpoints' shared-neighbour count."""
     g = edges_only(spark, folder)
-    return snn_weights(g.edges, graph_hot_ids(g.edges))
+    deg, hot = degrees_and_hubs(g.edges)
+    return snn_weights(g.edges, hot, deg)
 
 
 def pruned_edges(spark: SparkSession, folder: str, vertex_folder: str | None = None) -> DataFrame:
