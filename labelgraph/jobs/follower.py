@@ -72,7 +72,8 @@ def pruned_edges(spark: SparkSession, folder: str, vertex_folder: str | None = N
     """Edges with a non-zero shared-neighbour weight; the full vertex table is
     written alongside to ``vertex_folder`` (a scratch folder by default)."""
     g = follower_graph(spark, folder)
-    pruned = snn_prune(g, graph_hot_ids(g.edges))
+    deg, hot = degrees_and_hubs(g.edges)
+    pruned = snn_prune(g, hot, deg)
     pruned.vertices.write.mode("overwrite").parquet(
         vertex_folder or new_scratch_folder(spark, "pruned-vertices"))
     return pruned.edges
