@@ -154,4 +154,5 @@ def gexf_team_export(spark: SparkSession, folder: str, out_path: str | None = No
 def snn_zero_share(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated share of follow edges whose endpoints share no neighbour."""
     g = edges_only(spark, folder)
-    return zero_weight_share(g.edges, hot=graph_hot_ids(g.edges))
+    deg, hot = degrees_and_hubs(g.edges)
+    return zero_weight_share(g.edges, hot, deg)
