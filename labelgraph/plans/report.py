@@ -27,7 +27,7 @@ from labelgraph.graph import Graph
 from labelgraph.operators.snn import simplify_graph
 from labelgraph.operators.skew import DEFAULT_POLICY, SkewPolicy
 from labelgraph.plans import metrics
-from labelgraph.plans.propagation import ALGORITHMS, graph_hot_ids, run_algorithm
+from labelgraph.plans.propagation import ALGORITHMS, degrees_and_hubs, graph_hot_ids, run_algorithm
 from labelgraph.plans.slpa import slpa_memory, slpa_threshold
 from labelgraph.session import materialize, new_scratch_folder, run_together
 
@@ -100,8 +100,8 @@ def prepare_graph(graph: Graph, simplify: bool, policy: SkewPolicy | None = DEFA
     if not simplify:
         return graph
     spark = graph.edges.sparkSession
-    hot = graph_hot_ids(graph.edges, policy)
-    simple = simplify_graph(graph, "both", hot)
+    deg, hot = degrees_and_hubs(graph.edges, policy)
+    simple = simplify_graph(graph, "both", hot, deg)
     folder = new_scratch_folder(spark, "simplified")
     return Graph(materialize(simple.vertices, f"{folder}/vertices"),
                  materialize(simple.edges, f"{folder}/edges"))
