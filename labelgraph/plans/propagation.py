@@ -9,18 +9,20 @@ a count, or for directed propagation the summed integer edge weights. Ties go
 to the smallest label, or to the smallest seeded hash ``H('tie', step, id,
 label)``. A vertex without neighbours keeps its label.
 
-Plan per block update (all DataFrame operators, no Python per row):
-
-* the adjacency is built once, split into cold rows (hash-partitioned by
-  neighbour and persisted, so only the label table is shuffled to meet it) and
-  hot rows, whose neighbour is a hub (spread evenly, joined to a broadcast of
-  the hubs' labels, whose size is bounded by the skew policy);
-* votes are shuffled once, by ``id``, then summed per label and reduced to one
-  label per ``id``; a hub's votes are cut by label into parts for several tasks;
+Plan per block update:
+
+* the adjacency is built once as lists of listeners, persisted by speaker, so a
+  speaker's label is joined once for all of them; votes are counted with numpy
+  inside the tasks and shuffled once, in packed rows
+  (:mod:`labelgraph.operators.vote_lists`);
 * the block's new labels are written as Parquet under the checkpoint folder
   and read back, which cuts the lineage and survives executor loss; its
   previous table is deleted once the next one is written. The adjacency is
   sorted by block, so an update skips the cached batches of other blocks.
+
+``updated_labels`` is the same update in Spark expressions. It also takes votes
+that were counted before and carries columns along, which runs that end by
+themselves or start from known labels need.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from labelgraph.functions.hashing import seeded_hash
 from labelgraph.graph import Graph
 from labelgraph.operators.neighbors import adjacency, degrees, weighted_adjacency
 from labelgraph.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_vertices
+from labelgraph.operators.vote_lists import heard_labels, neighbour_lists
 from labelgraph.operators.votes import tie_hash
 from labelgraph.operators.weights import fixed_point_weights
 from labelgraph.plans.block_tables import BlockTables
@@ -201,6 +204,7 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
               start_step: int = 0, folder: str | None = None) -> dict[int, DataFrame]:
     """Run ``steps`` steps and return ``{step: labels}`` for the requested steps.
 
+    ``adj`` lists every link from both of its ends.
     The final step is always returned. Label tables are written under
     ``folder`` (a fresh scratch folder by default) as
     ``step=NNNNNN-block=B``; ``start``/``start_step`` continue from a saved
@@ -209,20 +213,25 @@ def propagate(spark: SparkSession, vertices: DataFrame, adj: DataFrame, steps: i
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, got {steps}")
-    prep = prepare_adjacency(adj, score, schedule, hot_ids)
+    lists = neighbour_lists(adj, score, schedule.block_of, hot_ids)
     folder = folder or new_scratch_folder(spark, "labels")
     wanted = set(snapshot_steps) | {steps}
     initial = start if start is not None else vertices.select("id", F.col("id").alias("label"))
-    labels = BlockTables(initial.select("id", "label"), schedule.blocks, schedule.block_of, folder)
+    initial = initial.select("id", "label")
+    alone = materialize(initial.join(lists.rows.select(F.col("nbr").alias("id")), "id", "left_anti").distinct(),
+                        new_scratch_folder(spark, "without-neighbours"))
+    labels = BlockTables(initial, schedule.blocks, schedule.block_of, folder)
     results: dict[int, DataFrame] = {}
     try:
         for step in range(start_step + 1, steps + 1):
             for block in range(schedule.blocks):
-                labels.replace(block, step, updated_labels(prep, labels.all(), labels.block(block), step, schedule, block))
+                heard = heard_labels(lists, labels.all().withColumnRenamed("label", "said"), block,
+                                     step if schedule.tie == "hashed" else None)
+                labels.replace(block, step, heard.unionByName(alone.where(schedule.block_of(F.col("id")) == block)))
             if step in wanted:
                 results[step] = labels.snapshot()
     finally:
-        prep.release()
+        lists.release()
     return results
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgraph.functions.hashing import seeded_hash, seeded_hashes
-from labelgraph.graph import build_graph
+from labelgraph.graph import Graph, build_graph
 from labelgraph.operators.neighbors import adjacency
 from labelgraph.operators.skew import SkewPolicy
-from labelgraph.operators.vote_lists import neighbour_lists
+from labelgraph.operators.vote_lists import dealt, neighbour_lists, unpacked
+from labelgraph.plans import propagation
 from labelgraph.plans.propagation import graph_hot_ids
 from labelgraph.plans.slpa import slpa_memory
 from small_tables import edges_df, rows
@@ -29,9 +30,9 @@ def test_array_hashes_equal_the_column_form(spark, largest):
 
 def test_a_speaker_is_joined_once_for_all_its_listeners(spark):
     """Vertex 0 has 60 neighbours: one list without hubs, several short ones as a hub."""
-    adj = adjacency(edges_df(spark, [(0, x) for x in range(1, 61)]))
+    edges = edges_df(spark, [(0, x) for x in range(1, 61)])
     for policy, lists_of_0 in ((None, 1), (SkewPolicy(max_hot=8, min_hot_degree=20), 3)):
-        lists = neighbour_lists(adj, "mult", lambda c: F.lit(0), graph_hot_ids(edges_df(spark, [(0, x) for x in range(1, 61)]), policy))
+        lists = neighbour_lists(adjacency(edges), "mult", lambda c: F.lit(0), graph_hot_ids(edges, policy))
         assert lists.rows.where("nbr = 0").count() == lists_of_0
         assert lists.rows.agg(F.sum(F.size("ids"))).first()[0] == 120
         lists.release()
@@ -45,3 +46,23 @@ def test_memories_do_not_depend_on_hubs(spark):
     plain = slpa_memory(graph, 4, policy=None)[4]
     spread = slpa_memory(graph, 4, policy=SkewPolicy(max_hot=50, min_hot_degree=8))[4]
     assert rows(plain, "id", "memory") == rows(spread, "id", "memory")
+
+
+def test_votes_for_a_hub_are_totalled_where_they_are_cast():
+    ids, labels, scores = np.full(1000, 5), np.arange(1000) % 2, np.ones(1000, np.int64)
+    cast = dealt((ids, labels, scores), 8, True)
+    assert sorted(np.concatenate(unpacked([cast])[1:]).tolist()) == [0, 1, 500, 500]
+    assert sum(len(value) for value in dealt((ids, labels, scores), 8, False)["ids"].to_pylist()) == 8000
+
+
+@pytest.mark.parametrize("policy", [None, SkewPolicy(max_hot=50, min_hot_degree=4)])
+def test_labels_are_joined_to_lists_and_lone_vertices_keep_theirs(spark, policy, monkeypatch):
+    """Two triangles and vertex 9 without neighbours, which no list mentions."""
+    graph = build_graph(edges_df(spark, [(1, 2), (2, 3), (3, 1), (5, 6), (6, 7), (7, 5)]))
+    vertices = graph.vertices.select("id").union(spark.range(9, 10))
+    updates = []
+    listen = propagation.heard_labels
+    monkeypatch.setattr(propagation, "heard_labels", lambda *given: updates.append(1) or listen(*given))
+    labels = propagation.lpa_pregel(Graph(vertices, graph.edges), 2, policy)
+    assert rows(labels, "id", "label") == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5), (7, 5), (9, 9)]
+    assert len(updates) == 2
